@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 
 from fxtally.functions import month_label, ratio, round9
 
-V = F.col("usd_volume")
+
+def _v():
+    return F.col("usd_volume")
 
 
 def client_month_average(activity: DataFrame) -> DataFrame:
     """Mean volume and activity rows per customer, month and status (churn rows give 0)."""
     return activity.groupBy("user_id", "year_month", "status").agg(
-        F.avg(V).alias("avg_client_volume"), F.count(F.lit(1)).alias("rows")
+        F.avg(_v()).alias("avg_client_volume"), F.count(F.lit(1)).alias("rows")
     )
 
 
 def month_average(activity: DataFrame) -> DataFrame:
     """Mean volume per activity row and month, churn zeros lowering it."""
-    return activity.groupBy("year_month").agg(F.avg(V).alias("avg_monthly_volume"))
+    return activity.groupBy("year_month").agg(F.avg(_v()).alias("avg_monthly_volume"))
 
 
 def status_month_average(client_avgs: DataFrame) -> DataFrame:

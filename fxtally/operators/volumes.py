@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from fxtally.functions import CHURN_PAIR, ratio, share, shift_month, sum0
 
-V = F.col("usd_volume")
+
+def _v():
+    return F.col("usd_volume")
 
 
 def pair_month_volume(activity: DataFrame) -> DataFrame:
     """USD volume and activity rows per market pair and month, '-' included."""
     return activity.groupBy("market_pair", "year_month").agg(
-        sum0(V).alias("usd_volume"), F.count(F.lit(1)).alias("rows")
+        sum0(_v()).alias("usd_volume"), F.count(F.lit(1)).alias("rows")
     )
 
 
@@ -52,7 +54,7 @@ def month_share_by_pair(pair_months: DataFrame) -> DataFrame:
 
 def _time_volume(facts: DataFrame, field: str) -> DataFrame:
     return facts.groupBy("year_month", field).agg(
-        sum0(V).alias("usd_volume"), F.count(F.lit(1)).alias("trades")
+        sum0(_v()).alias("usd_volume"), F.count(F.lit(1)).alias("trades")
     )
 
 
@@ -82,7 +84,7 @@ def daily_volume_share(daily: DataFrame) -> DataFrame:
 
 def status_pair_volume(activity: DataFrame) -> DataFrame:
     """USD volume per status and pair over all months; Churned rows form ('Churned', '-')."""
-    return activity.groupBy("status", "market_pair").agg(sum0(V).alias("usd_volume"))
+    return activity.groupBy("status", "market_pair").agg(sum0(_v()).alias("usd_volume"))
 
 
 def status_share_by_pair(status_pairs: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def status_share_by_pair(status_pairs: DataFrame) -> DataFrame:
 
 def client_pair_volume(activity: DataFrame) -> DataFrame:
     """USD volume per customer and pair over all months, '-' included."""
-    return activity.groupBy("user_id", "market_pair").agg(sum0(V).alias("usd_volume"))
+    return activity.groupBy("user_id", "market_pair").agg(sum0(_v()).alias("usd_volume"))
 
 
 def client_share_by_pair(client_pairs: DataFrame) -> DataFrame:
@@ -130,7 +132,7 @@ def top_pairs(activity: DataFrame) -> DataFrame:
     by_status = (
         without_churn_pair(activity)
         .groupBy(F.col("status").alias("scope"), "market_pair")
-        .agg(sum0(V).alias("usd_volume"))
+        .agg(sum0(_v()).alias("usd_volume"))
     )
     overall = by_status.groupBy(F.lit("All").alias("scope"), "market_pair").agg(
         F.sum("usd_volume").alias("usd_volume")
@@ -147,7 +149,7 @@ def top_pairs(activity: DataFrame) -> DataFrame:
 def pair_hour_volume(facts: DataFrame) -> DataFrame:
     """Trades and USD volume per pair and UTC hour of day over the whole period."""
     return facts.groupBy("market_pair", "hour").agg(
-        F.count(F.lit(1)).alias("trades"), sum0(V).alias("usd_volume")
+        F.count(F.lit(1)).alias("trades"), sum0(_v()).alias("usd_volume")
     )
 
 
@@ -156,15 +158,15 @@ def client_monthly_volume(facts: DataFrame) -> DataFrame:
     return facts.groupBy("user_id", "year_month").agg(
         F.max("status").alias("status"),
         F.count(F.lit(1)).alias("trades"),
-        F.count_if(V.isNull()).alias("unpriced_trades"),
-        sum0(V).alias("usd_volume"),
+        F.count_if(_v().isNull()).alias("unpriced_trades"),
+        sum0(_v()).alias("usd_volume"),
     ).select("user_id", "year_month", "status", "trades", "unpriced_trades", "usd_volume")
 
 
 def status_month_volume(activity: DataFrame) -> DataFrame:
     """Activity rows and USD volume per month and status, with the status's share of the month."""
     per_status = activity.groupBy("year_month", "status").agg(
-        F.count(F.lit(1)).alias("rows"), sum0(V).alias("usd_volume")
+        F.count(F.lit(1)).alias("rows"), sum0(_v()).alias("usd_volume")
     )
     return per_status.select(
         "year_month", "status", "rows", "usd_volume", share("usd_volume", "year_month").alias("share")
@@ -186,7 +188,7 @@ def pair_month_growth(pair_months: DataFrame) -> DataFrame:
         "year_month",
         "usd_volume",
         "prev_usd_volume",
-        ratio(V - prev, prev).alias("growth"),
+        ratio(_v() - prev, prev).alias("growth"),
     )
 
 
