@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxtally.operators import audits, cohorts, comparison, distributions, lifecycle, volumes
+from fxtally.config import job_folder
+from fxtally.operators import audits, cohorts, comparison, distributions, lifecycle, merge, volumes
+from fxtally.plans import export
 from fxtally.plans.analytics import ExchangeAnalytics
+from fxtally.sources import ledger_files
 from fxtally.sources.tables import load_exchange, read_table
 
 
@@ -280,3 +283,22 @@ def non_trade_flows(spark: SparkSession, base_path: str) -> DataFrame:
 
 def late_leg_audit(spark: SparkSession, base_path: str) -> DataFrame:
     return audits.late_leg_audit(read_table(spark, base_path, "ledger_entries"))
+
+
+# Export files and ledger merges
+
+
+def activity_csv_export(spark: SparkSession, base_path: str) -> DataFrame:
+    """Write the activity download as one CSV file in the job folder; return its rows."""
+    out_file = f"{job_folder(spark, 'activity_csv_export', base_path)}/customer_activity.csv"
+    return export.activity_csv_export(spark, _a(spark, base_path).activity, out_file)
+
+
+def ledger_csv_ingest(spark: SparkSession, base_path: str) -> DataFrame:
+    return ledger_files.ledger_csv_ingest(read_table(spark, base_path, "ledger_files"))
+
+
+def ledger_upsert(spark: SparkSession, base_path: str) -> DataFrame:
+    parsed = ledger_files.parse_ledger_lines(read_table(spark, base_path, "ledger_files"))
+    ledger = read_table(spark, base_path, "ledger_entries")
+    return merge.ledger_upsert(ledger, ledger_files.valid_records(parsed))
