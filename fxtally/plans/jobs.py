@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxtally.config import job_folder
 from fxtally.operators import audits, cohorts, comparison, distributions, lifecycle, merge, volumes
-from fxtally.plans import export
+from fxtally.plans import export, incremental
 from fxtally.plans.analytics import ExchangeAnalytics
 from fxtally.sources import ledger_files
 from fxtally.sources.tables import load_exchange, read_table
@@ -302,3 +302,28 @@ def ledger_upsert(spark: SparkSession, base_path: str) -> DataFrame:
     parsed = ledger_files.parse_ledger_lines(read_table(spark, base_path, "ledger_files"))
     ledger = read_table(spark, base_path, "ledger_entries")
     return merge.ledger_upsert(ledger, ledger_files.valid_records(parsed))
+
+
+# Month-by-month jobs
+
+
+def _run_folder(spark: SparkSession, job: str, base_path: str) -> str:
+    import uuid
+
+    return job_folder(spark, job, base_path, uuid.uuid4().hex)
+
+
+def monthly_status_rollforward(spark: SparkSession, base_path: str, state_dir: str | None = None) -> DataFrame:
+    """Statuses rolled forward month by month; pass a stable `state_dir` to resume a previous run."""
+    roll = incremental.StatusRollForward(spark, state_dir or _run_folder(spark, "monthly_status_rollforward", base_path))
+    roll.run(_a(spark, base_path).active)
+    return roll.table()
+
+
+def activity_incremental_refresh(spark: SparkSession, base_path: str, state_dir: str | None = None) -> DataFrame:
+    """The activity table maintained month by month; pass a stable `state_dir` to resume."""
+    refresh = incremental.ActivityRefresh(
+        spark, state_dir or _run_folder(spark, "activity_incremental_refresh", base_path)
+    )
+    refresh.run(load_exchange(spark, base_path))
+    return refresh.table()
