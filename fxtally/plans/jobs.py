@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fxtally.config import job_folder
-from fxtally.operators import audits, cohorts, comparison, distributions, lifecycle, merge, volumes
+from fxtally.operators import (
+    audits,
+    cohorts,
+    comparison,
+    distributions,
+    lifecycle,
+    merge,
+    propensity,
+    volumes,
+)
 from fxtally.plans import export, incremental
 from fxtally.plans.analytics import ExchangeAnalytics
 from fxtally.sources import ledger_files
@@ -327,3 +336,22 @@ def activity_incremental_refresh(spark: SparkSession, base_path: str, state_dir:
     )
     refresh.run(load_exchange(spark, base_path))
     return refresh.table()
+
+
+# Models
+
+
+def churn_propensity(spark: SparkSession, base_path: str, model_dir: str | None = None) -> DataFrame:
+    """Churn scores of the second-to-last month's active customers from a freshly trained model.
+
+    The example table is written once to the model folder, so fitting,
+    scoring and evaluation read it instead of recomputing the pipeline.
+    """
+    folder = model_dir or _run_folder(spark, "churn_propensity", base_path)
+    a = _a(spark, base_path)
+    propensity.churn_examples(a.lifecycle_detail, a.legs, a.facts).write.mode("overwrite").parquet(
+        f"{folder}/examples"
+    )
+    examples = spark.read.parquet(f"{folder}/examples")
+    scores, _ = propensity.train_and_score(examples, folder)
+    return scores
