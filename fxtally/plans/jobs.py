@@ -19,7 +19,7 @@ from fxtally.operators import (
     propensity,
     volumes,
 )
-from fxtally.plans import export, incremental
+from fxtally.plans import downloads, export, incremental
 from fxtally.plans.analytics import ExchangeAnalytics
 from fxtally.sources import ledger_files
 from fxtally.sources.tables import load_exchange, read_table
@@ -355,3 +355,9 @@ def churn_propensity(spark: SparkSession, base_path: str, model_dir: str | None
     examples = spark.read.parquet(f"{folder}/examples")
     scores, _ = propensity.train_and_score(examples, folder)
     return scores
+
+
+def dashboard_downloads(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
+    """Every dashboard download for the default selection; returns (download, rows, path)."""
+    folder = out_dir or f"{job_folder(spark, 'dashboard_downloads', base_path)}/downloads"
+    return downloads.write_downloads(spark, _a(spark, base_path), folder)
