@@ -1,8 +1,8 @@
-"""Data-quality audits of the ledger and the reference tables.
+"""Data-quality audits of the ledger, the accounts, the trades and the rates.
 
 Counts are computed as aggregates first and joined after: ledger rows are
 counted per account or trade id (partial aggregation absorbs a hot account
-such as the market maker's) and only those counts meet the reference
+such as the market maker's) and only those counts meet the other
 tables.  Each audit returns one row per check, zero counts included, and
 ``enforce_limits`` turns an audit into a warning or a failure.
 """

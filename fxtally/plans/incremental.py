@@ -184,7 +184,7 @@ class ActivityRefresh:
     activity partitions from that month on, one month at a time, recording
     each finished month.  A rerun after a stop finishes the remaining
     months of the same run; a later run starts from its own earliest
-    changed month.  The reference tables are read as they are.
+    changed month.  Accounts, trades and rates are read as they are.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
