@@ -9,10 +9,10 @@ customer with many trades is no hotter than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxtally.functions import CHURN_PAIR, month_range, ratio, round9, shift_month
+from fxtally.functions import CHURN_PAIR, export_time_text, month_range, ratio, round9, shift_month
 
 ACTIVITY_COLUMNS = [
     "timestamp_at",
@@ -138,6 +138,75 @@ def customer_activity(facts: DataFrame, statuses: DataFrame) -> DataFrame:
     )
 
 
+def _window(months: DataFrame):
+    first = months.select(F.min("year_month")).scalar()
+    last = months.select(F.max("year_month")).scalar()
+    return first, last
+
+
+def churned_users(active: DataFrame) -> DataFrame:
+    """Customers active in m-1 but not in m, for every month m of the window (set difference)."""
+    months = active.select("user_id", "year_month").distinct()
+    _, last = _window(months)
+    shifted = months.select("user_id", shift_month(F.col("year_month"), 1).alias("year_month"))
+    return shifted.where(F.col("year_month") <= last).join(months, ["user_id", "year_month"], "left_anti")
+
+
+def new_users(active: DataFrame) -> DataFrame:
+    """Customers in their first active month, except in the window's first month."""
+    months = active.select("user_id", "year_month").distinct()
+    first, _ = _window(months)
+    firsts = months.groupBy("user_id").agg(F.min("year_month").alias("year_month"))
+    return firsts.where(F.col("year_month") != first)
+
+
+def returning_users(active: DataFrame) -> DataFrame:
+    """Customers active in m and in m-1, plus everyone active in the window's first month."""
+    months = active.select("user_id", "year_month").distinct()
+    first, _ = _window(months)
+    previous = months.select("user_id", shift_month(F.col("year_month"), 1).alias("year_month"))
+    kept = months.join(previous, ["user_id", "year_month"], "left_semi")
+    return kept.unionByName(months.where(F.col("year_month") == first)).distinct()
+
+
+def reactivated_users(active: DataFrame) -> DataFrame:
+    """Customers active in m, not in m-1, and active at some month before m."""
+    months = active.select("user_id", "year_month").distinct()
+    first, _ = _window(months)
+    previous = months.select("user_id", shift_month(F.col("year_month"), 1).alias("year_month"))
+    firsts = months.groupBy("user_id").agg(F.min("year_month").alias("first_active"))
+    back = months.join(previous, ["user_id", "year_month"], "left_anti").join(firsts, "user_id")
+    return back.where(
+        (F.col("year_month") > F.col("first_active")) & (F.col("year_month") != first)
+    ).select("user_id", "year_month")
+
+
+def month_last_trade(facts: DataFrame) -> DataFrame:
+    """Latest trade time and number of trades of each month: where churn events sit."""
+    return facts.groupBy("year_month").agg(
+        F.max("timestamp_at").alias("last_trade_at"), F.count(F.lit(1)).alias("trades")
+    )
+
+
+def mask_churn_fields(activity: DataFrame) -> DataFrame:
+    """Activity with time, day and hour as text, '-' on Churned rows (the download form)."""
+    churn = F.col("status") == "Churned"
+
+    def masked(c: Column) -> Column:
+        return F.when(churn, F.lit("-")).otherwise(c)
+
+    return activity.select(
+        masked(export_time_text(F.col("timestamp_at"))).alias("timestamp_at"),
+        "year_month",
+        masked(F.col("day").cast("string")).alias("day"),
+        masked(F.col("hour").cast("string")).alias("hour"),
+        "user_id",
+        "status",
+        "market_pair",
+        "usd_volume",
+    )
+
+
 def window_months(statuses: DataFrame) -> DataFrame:
     """Every month of the statuses' window, as rows of year_month."""
     days = statuses.agg(

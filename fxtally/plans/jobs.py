@@ -65,13 +65,7 @@ def churn_rate(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def month_last_trade(spark: SparkSession, base_path: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    return (
-        _a(spark, base_path)
-        .facts.groupBy("year_month")
-        .agg(F.max("timestamp_at").alias("last_trade_at"), F.count(F.lit(1)).alias("trades"))
-    )
+    return lifecycle.month_last_trade(_a(spark, base_path).facts)
 
 
 # Volumes and shares
