@@ -17,6 +17,7 @@ from fxtally.operators import (
     lifecycle,
     merge,
     propensity,
+    revenue,
     volumes,
 )
 from fxtally.plans import downloads, export, incremental
@@ -284,6 +285,12 @@ def non_trade_flows(spark: SparkSession, base_path: str) -> DataFrame:
     return audits.non_trade_flows(t.ledger, t.accounts, t.trades, a.hourly_rates)
 
 
+def trading_fee_revenue(spark: SparkSession, base_path: str) -> DataFrame:
+    a = _a(spark, base_path)
+    t = a.tables
+    return revenue.trading_fee_revenue(t.ledger, t.accounts, t.trades, a.hourly_rates)
+
+
 def late_leg_audit(spark: SparkSession, base_path: str) -> DataFrame:
     return audits.late_leg_audit(read_table(spark, base_path, "ledger_entries"))
 
