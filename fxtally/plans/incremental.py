@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from fxtally.functions import month_key, shift_month
 from fxtally.functions.time import epoch_micros
-from fxtally.operators.lifecycle import ACTIVITY_COLUMNS
+from fxtally.operators.lifecycle import ACTIVITY_COLUMNS, customer_activity, lifecycle_detail
+from fxtally.operators.valuation import trade_facts, trade_legs
 from fxtally.plans.analytics import ExchangeAnalytics
 from fxtally.plans.progress import Progress, path_exists
 from fxtally.sources.tables import ExchangeTables
@@ -29,6 +30,7 @@ STATE = T.StructType(
         T.StructField("user_id", T.LongType()),
         T.StructField("first_month", T.StringType()),
         T.StructField("last_active_month", T.StringType()),
+        T.StructField("status", T.StringType()),
     ]
 )
 ROLLED = T.StructType(
@@ -39,6 +41,13 @@ ROLLED = T.StructType(
         T.StructField("year_month", T.StringType()),
     ]
 )
+ACTIVE = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("legs", T.LongType()),
+        T.StructField("year_month", T.StringType()),
+    ]
+)
 ACTIVITY = T.StructType(
     [
         T.StructField("timestamp_at", T.TimestampType()),
@@ -87,7 +96,8 @@ class StatusRollForward:
     """Lifecycle statuses rolled forward one month at a time from per-customer state.
 
     State after month m holds, for every customer seen so far, their first
-    and latest active month.  Month m's rows are its active customers
+    and latest active month and their status in m (NULL when they have
+    none), written as one table per month.  Month m's rows are its active customers
     (Returning, New or Reactivated) and the customers active in m-1 but not
     in m (Churned), each with the latest month up to m in which they were
     active.  A month is redone, with every later month, when its set of
@@ -103,9 +113,6 @@ class StatusRollForward:
     def _state_path(self, month: str) -> str:
         return f"{self.root}/state/year_month={month}"
 
-    def _rows_path(self, month: str) -> str:
-        return f"{self.root}/rows/year_month={month}"
-
     def run(self, active: DataFrame, stop_after: int | None = None) -> None:
         """Process every month of `active` (user_id, year_month) not yet final."""
         snapshot = f"{self.root}/active"
@@ -153,24 +160,22 @@ class StatusRollForward:
             .when(last == before, F.lit("Churned"))
         )
         latest = F.when(is_active, F.lit(month)).otherwise(last)
-        joined.select(
-            "user_id", status.alias("status"), latest.alias("last_active_month")
-        ).where(F.col("status").isNotNull()).write.mode("overwrite").parquet(self._rows_path(month))
         joined.select(
             "user_id",
             F.coalesce(F.col("first_month"), F.lit(month)).alias("first_month"),
             latest.alias("last_active_month"),
+            status.alias("status"),
         ).write.mode("overwrite").parquet(self._state_path(month))
 
     def table(self) -> DataFrame:
-        """Rows of every finished month."""
+        """Rows of every finished month: the customers with a status in it."""
         done = sorted(self.progress.read().get("months", {}))
         if not done:
             return self.spark.createDataFrame([], ROLLED).select("user_id", "year_month", "status", "last_active_month")
-        rows = self.spark.read.schema(ROLLED).option("basePath", f"{self.root}/rows").parquet(
-            *[self._rows_path(m) for m in done]
+        rows = self.spark.read.schema(ROLLED).option("basePath", f"{self.root}/state").parquet(
+            *[self._state_path(m) for m in done]
         )
-        return rows.select("user_id", "year_month", "status", "last_active_month")
+        return rows.where(F.col("status").isNotNull()).select("user_id", "year_month", "status", "last_active_month")
 
 
 class ActivityRefresh:
@@ -179,12 +184,21 @@ class ActivityRefresh:
     Ledger rows are taken in created_at order up to a high-water mark.  A
     run finds the earliest month that rows newer than the last mark can
     change (their own posting month, or the month of an earlier leg of the
-    same trade), recomputes activity over the whole history (statuses
-    depend on earlier months), stages it once as a table, then replaces the
-    activity partitions from that month on, one month at a time, recording
-    each finished month.  A rerun after a stop finishes the remaining
-    months of the same run; a later run starts from its own earliest
-    changed month.  Accounts, trades and rates are read as they are.
+    same trade) and rebuilds that month and every later one:
+
+    * the first run computes everything;
+    * a later run reads only ledger rows posted in or after that month (a
+      filter Parquet can prune on), takes the monthly active customers of
+      earlier months from its own state, and recomputes statuses from that
+      small table; trades with a leg before the month belong to an earlier
+      month and are left out through a semi-join on their ids.
+
+    A run writes its rebuilt months once, partitioned by month, in its own
+    folder; then, month by month in order, it records in the progress file
+    that the month is finished and which run holds it.  Nothing is copied
+    or removed; the table is read month by month from the recorded runs.  A
+    rerun after a stop finishes the remaining months of the same run.
+    Accounts, trades and rates are read as they are.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
@@ -192,9 +206,6 @@ class ActivityRefresh:
         self.root = state_dir.rstrip("/")
         self.progress = Progress(spark, f"{self.root}/progress.json")
 
-    def _part(self, month: str) -> str:
-        return f"{self.root}/activity/year_month={month}"
-
     def run(self, tables: ExchangeTables, upto=None, stop_after: int | None = None) -> None:
         """Bring the table up to date with ledger rows created at or before `upto` (default: all)."""
         ledger = tables.ledger
@@ -210,29 +221,64 @@ class ActivityRefresh:
                 return
             pending = {"target": target, "from_month": self._first_changed(ledger, doc.get("watermark")), "done": []}
             self.progress.write({**doc, "pending": pending})
-        staged = f"{self.root}/staged/{target}"
+        run_dir = self._run_dir(target)
         if not pending.get("staged"):
-            analytics = ExchangeAnalytics(
-                ExchangeTables(tables.accounts, ledger, tables.trades, tables.rates)
-            )
-            analytics.activity.where(F.col("year_month") >= pending["from_month"]).write.mode(
-                "overwrite"
-            ).partitionBy("year_month").parquet(staged)
+            current = ExchangeTables(tables.accounts, ledger, tables.trades, tables.rates)
+            activity, active = self._rebuild(current, pending["from_month"], doc)
+            activity.write.mode("overwrite").partitionBy("year_month").parquet(f"{run_dir}/activity")
+            active.write.mode("overwrite").partitionBy("year_month").parquet(f"{run_dir}/active")
             pending["staged"] = True
             self.progress.write({**doc, "pending": pending})
-        months = _months(self.spark.read.parquet(staged)) if path_exists(self.spark, staged) else []
+        months = _months(self.spark.read.schema(ACTIVITY).parquet(f"{run_dir}/activity"))
+        active_months = _months(self.spark.read.schema(ACTIVE).parquet(f"{run_dir}/active"))
+        sources = dict(doc.get("activity_runs", {}))
+        active_sources = dict(doc.get("active_runs", {}))
         processed = 0
-        for m in months:
+        for m in sorted(set(months) | set(active_months)):
             if m in pending["done"]:
                 continue
-            part = self.spark.read.schema(ACTIVITY).parquet(f"{staged}/year_month={m}")
-            part.drop("year_month").write.mode("overwrite").parquet(self._part(m))
+            if m in months:
+                sources[m] = target
+            else:
+                sources.pop(m, None)
+            if m in active_months:
+                active_sources[m] = target
             pending["done"].append(m)
-            self.progress.write({**doc, "pending": pending})
+            self.progress.write({**doc, "activity_runs": sources, "active_runs": active_sources, "pending": pending})
             processed += 1
             if stop_after is not None and processed >= stop_after:
                 raise Interrupted(f"stopped after {m}")
-        self.progress.write({"watermark": target, "months": sorted(set(doc.get("months", [])) | set(months))})
+        self.progress.write({"watermark": target, "activity_runs": sources, "active_runs": active_sources})
+
+    def _run_dir(self, target: int) -> str:
+        return f"{self.root}/runs/{target}"
+
+    def _rebuild(self, tables: ExchangeTables, from_month: str, doc: dict):
+        """Activity rows and monthly active customers of every month from `from_month` on."""
+        active_runs = doc.get("active_runs", {})
+        stored = sorted(m for m in active_runs if m < from_month)
+        if not stored:
+            a = ExchangeAnalytics(tables)
+            return (
+                a.activity.where(F.col("year_month") >= from_month),
+                a.active.where(F.col("year_month") >= from_month),
+            )
+        start = F.to_timestamp(F.lit(f"{from_month}-01 00:00:00+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+        ts = F.col("timestamp_at")
+        recent = ExchangeAnalytics(
+            ExchangeTables(tables.accounts, tables.ledger.where(ts >= start), tables.trades, tables.rates)
+        )
+        earlier = self._read_months(ACTIVE, "active", {m: active_runs[m] for m in stored})
+        active = recent.active.select("user_id", "year_month", "legs").unionByName(
+            earlier.select("user_id", "year_month", "legs")
+        )
+        statuses = lifecycle_detail(active).select("user_id", "year_month", "status")
+        recent_trades = recent.legs.select("foreign_id").distinct()
+        before = tables.ledger.where(ts < start).join(recent_trades, "foreign_id", "left_semi")
+        straddling = trade_legs(tables.accounts, before, tables.trades).select("foreign_id").distinct()
+        facts = trade_facts(recent.priced.join(straddling, "foreign_id", "left_anti"), statuses)
+        activity = customer_activity(facts, statuses.where(F.col("year_month") >= from_month))
+        return activity, recent.active
 
     def _first_changed(self, ledger: DataFrame, watermark) -> str:
         ts = F.col("timestamp_at")
@@ -247,12 +293,18 @@ class ActivityRefresh:
         first = months.agg(F.min("m")).first()[0]
         return first or "9999-99"
 
+    def _read_months(self, schema: T.StructType, table: str, runs: dict) -> DataFrame:
+        """The given months of `table`, each from the run that last rebuilt it."""
+        if not runs:
+            return self.spark.createDataFrame([], schema)
+        parts = None
+        for target in sorted(set(runs.values())):
+            paths = [f"{self._run_dir(target)}/{table}/year_month={m}" for m, t in sorted(runs.items()) if t == target]
+            part = self.spark.read.schema(schema).option("basePath", f"{self._run_dir(target)}/{table}").parquet(*paths)
+            parts = part if parts is None else parts.unionByName(part)
+        return parts
+
     def table(self) -> DataFrame:
         """The activity table of the finished months."""
-        months = sorted(self.progress.read().get("months", []))
-        if not months:
-            return self.spark.createDataFrame([], ACTIVITY).select(*ACTIVITY_COLUMNS)
-        parts = self.spark.read.schema(ACTIVITY).option("basePath", f"{self.root}/activity").parquet(
-            *[self._part(m) for m in months]
-        )
-        return parts.select(*ACTIVITY_COLUMNS)
+        runs = self.progress.read().get("activity_runs", {})
+        return self._read_months(ACTIVITY, "activity", runs).select(*ACTIVITY_COLUMNS)
