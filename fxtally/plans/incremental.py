@@ -22,7 +22,7 @@ from fxtally.functions.time import epoch_micros
 from fxtally.operators.lifecycle import ACTIVITY_COLUMNS, customer_activity, lifecycle_detail
 from fxtally.operators.valuation import trade_facts, trade_legs
 from fxtally.plans.analytics import ExchangeAnalytics
-from fxtally.plans.progress import Progress, path_exists
+from fxtally.plans.progress import Progress
 from fxtally.sources.tables import ExchangeTables
 
 STATE = T.StructType(
