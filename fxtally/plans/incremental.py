@@ -62,6 +62,10 @@ ACTIVITY = T.StructType(
 )
 
 
+# Earliest changed month when new rows change no month (they have no posting time).
+NOTHING_CHANGED = "9999-99"
+
+
 class Interrupted(RuntimeError):
     """Raised when a run is told to stop early (``stop_after``); a rerun resumes it."""
 
@@ -220,6 +224,9 @@ class ActivityRefresh:
             if doc.get("watermark") == target:
                 return
             pending = {"target": target, "from_month": self._first_changed(ledger, doc.get("watermark")), "done": []}
+            if pending["from_month"] == NOTHING_CHANGED:
+                self.progress.write({**{k: v for k, v in doc.items() if k != "pending"}, "watermark": target})
+                return
             self.progress.write({**doc, "pending": pending})
         run_dir = self._run_dir(target)
         if not pending.get("staged"):
@@ -291,7 +298,7 @@ class ActivityRefresh:
             earlier_legs.select(month_key(ts).alias("m"))
         ).where(F.col("m").isNotNull())
         first = months.agg(F.min("m")).first()[0]
-        return first or "9999-99"
+        return first or NOTHING_CHANGED
 
     def _read_months(self, schema: T.StructType, table: str, runs: dict) -> DataFrame:
         """The given months of `table`, each from the run that last rebuilt it."""

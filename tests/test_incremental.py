@@ -57,3 +57,21 @@ def test_refresh_with_arrivals_late_rows_and_stop(spark, sf_small, scratch):
     refresh.run(tables)
     refresh.run(tables)
     assert _same(refresh.table(), ExchangeAnalytics(tables).activity)
+
+
+def test_refresh_ignores_rows_without_posting_time(spark, sf_small, scratch):
+    from datetime import datetime, timezone
+
+    from fxtally.sources.tables import LEDGER, ExchangeTables
+
+    tables = load_exchange(spark, sf_small)
+    refresh = incremental.ActivityRefresh(spark, scratch)
+    refresh.run(tables)
+    before = refresh.table()
+    # An invented ledger row without posting time, created after everything else.
+    later = datetime(2030, 1, 1, tzinfo=timezone.utc)
+    extra = spark.createDataFrame([(1, 1, None, "XBT", 1.0, None, later, "made up for the test")], LEDGER)
+    grown = ExchangeTables(tables.accounts, tables.ledger.unionByName(extra), tables.trades, tables.rates)
+    refresh.run(grown)
+    assert refresh.progress.read()["watermark"] > 0
+    assert _same(refresh.table(), before)
