@@ -37,3 +37,15 @@ def test_ledger_shuffled_once_and_filters_pushed(spark, sf_small):
 def test_top_clients_limit_before_shuffle(spark, sf_small):
     plan = jobs.top_clients_monthly(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_later_refresh_reads_only_recent_postings(spark, sf_small, scratch):
+    from fxtally.plans import incremental
+    from fxtally.sources.tables import load_exchange
+
+    tables = load_exchange(spark, sf_small)
+    refresh = incremental.ActivityRefresh(spark, scratch)
+    refresh.run(tables, upto="2020-06-01")
+    activity, _ = refresh._rebuild(tables, "2020-05", refresh.progress.read())
+    plan = activity._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(timestamp_at," in plan
