@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxtally.functions import CHURN_PAIR, export_time_text, month_range, ratio, round9, shift_month
+from fxtally.functions.time import utc_date
 
 ACTIVITY_COLUMNS = [
     "timestamp_at",
@@ -35,6 +36,18 @@ def monthly_active_users(legs: DataFrame) -> DataFrame:
     return legs.groupBy("user_id", "year_month").agg(F.count(F.lit(1)).alias("legs"))
 
 
+def weekly_active_users(legs: DataFrame) -> DataFrame:
+    """Distinct active customers and legs per UTC week (weeks start on Monday).
+
+    Columns: week_start (date of the Monday), active_users, legs.
+    """
+    day = utc_date(F.col("timestamp_at"))
+    monday = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    return legs.groupBy(monday.alias("week_start")).agg(
+        F.countDistinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("legs")
+    )
+
+
 def _window_bounds(active: DataFrame, first_month: str | None, last_month: str | None):
     months = active.select("year_month")
     first = F.lit(first_month) if first_month else months.select(F.min("year_month")).scalar()

@@ -49,6 +49,10 @@ def monthly_active_users(spark: SparkSession, base_path: str) -> DataFrame:
     return _a(spark, base_path).active
 
 
+def weekly_active_users(spark: SparkSession, base_path: str) -> DataFrame:
+    return lifecycle.weekly_active_users(_a(spark, base_path).legs)
+
+
 def lifecycle_status(spark: SparkSession, base_path: str) -> DataFrame:
     return _a(spark, base_path).statuses
 

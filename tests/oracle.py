@@ -25,6 +25,8 @@ def duckdb_frame(sql: str, base_path: str) -> pd.DataFrame:
     for c, t in zip(cols, types):
         if t.startswith("TIMESTAMP"):
             exprs.append(f'epoch_us("{c}") AS "{c}"')
+        elif t == "DATE":
+            exprs.append(f'strftime("{c}", \'%Y-%m-%d\') AS "{c}"')
         else:
             exprs.append(f'"{c}"')
     out = con.sql(f"SELECT {', '.join(exprs)} FROM ({sql})").df()
@@ -37,6 +39,8 @@ def spark_frame(df: DataFrame) -> pd.DataFrame:
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
             exprs.append(F.unix_micros(F.col(f.name).cast("timestamp")).alias(f.name))
+        elif isinstance(f.dataType, T.DateType):
+            exprs.append(F.date_format(F.col(f.name), "yyyy-MM-dd").alias(f.name))
         else:
             exprs.append(F.col(f.name))
     return pd.DataFrame([r.asDict() for r in df.select(*exprs).collect()], columns=df.columns)
