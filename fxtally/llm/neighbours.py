@@ -147,7 +147,7 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, parts: int = 16, probes: int = 6, sample: int = 10_000, block: int = 1 << 14
+    vectors: DataFrame, queries: DataFrame, k: int = 10, parts: int = 32, probes: int = 24, sample: int = 10_000, block: int = 1 << 14
 ) -> DataFrame:
     """For each query the k nearest vectors found: query_id, rank, vec_id, score.
 
