@@ -81,7 +81,9 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, trends: t
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The documents in training order, each as often as `mixing_plan` takes it.
 
-    Columns are those of `docs`; ties in position keep a fixed order.
+    Columns are those of `docs`; ties in position keep a fixed order.  Rows
+    without a doc_id are left out, and rows that share one are each taken as
+    often as all of them together.
     """
     plan = mixing_plan(docs, **options).select("doc_id", F.explode("positions").alias("_position"))
     return docs.join(plan, "doc_id").orderBy("_position", "doc_id").select(*docs.columns)

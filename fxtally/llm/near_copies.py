@@ -146,13 +146,14 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, rows: int =
     Two documents link when the Jaccard similarity of their sets of `words`
     word shingles is `percent` or more.  Returns doc_id, n_shingles and
     component_id, the smallest doc_id reachable by links.  Texts without a
-    word (null ones too) link with nothing.  Equal sets are compared once.  A
+    word (null ones too) link with nothing; a row without a doc_id takes its
+    component from an equal text, if any.  Equal sets are compared once.  A
     family with more than `block` shingles is searched in pairs of parts, so
     memory stays bounded and every link is still found.  A pair at the
     threshold is missed with a chance below 1e-8.
     """
     sketches = _sketches(docs, words, bands_needed(percent, rows), rows).checkpoint()
-    first = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("s"))
+    first = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("s"))
     distinct = first.select("digest", F.col("s.doc_id").alias("node"), "s.n_shingles", "s.bands")
     families = _families(distinct).withColumnRenamed("component", "family")
     members = distinct.select("node", "n_shingles").join(families, "node").checkpoint()
@@ -184,11 +185,14 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, rows: int =
         sketches.select("doc_id", "n_shingles", "digest")
         .join(distinct.select("digest", "node"), "digest", "left")
         .join(joined, "node", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("joined", "node")).otherwise(F.col("doc_id")).alias("component_id"))
+        .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("joined", "node", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
     )
 
 
 def keep_first(docs: DataFrame, **options) -> DataFrame:
-    """Of each group of near copies only the document with the smallest doc_id."""
+    """Of each group of near copies only the document with the smallest doc_id.
+
+    Rows that share that doc_id all stay; rows without a doc_id go.
+    """
     kept = near_copies(docs, **options).where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)

@@ -141,9 +141,9 @@ def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.nda
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows whose embedding has finite components only, not all of them zero."""
+    """Rows with a vec_id whose embedding has finite components only, not all of them zero."""
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.select("vec_id", "embedding").where(F.coalesce(sound & F.exists("embedding", lambda x: x != 0), F.lit(False)))
+    return vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & F.coalesce(sound & F.exists("embedding", lambda x: x != 0), F.lit(False)))
 
 
 def nearest_neighbours(

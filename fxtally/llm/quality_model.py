@@ -154,6 +154,9 @@ def held_out(doc_id: Column) -> Column:
 
 
 def keep_high_quality(docs: DataFrame, machine: FactorisationMachine, least: float = 0.7) -> DataFrame:
-    """The documents that score `least` or more, with their own columns."""
+    """The documents that score `least` or more, with their own columns.
+
+    Rows without a doc_id are left out.
+    """
     good = score_quality(docs, machine).where(F.col("score") >= least).select("doc_id")
     return docs.join(good, "doc_id", "left_semi").select(*docs.columns)
