@@ -3,10 +3,9 @@
 Each job is ``start_*`` (begin or resume the stream over a streaming
 DataFrame, with its state under ``state_dir``) plus a reader of the current
 result table.  None of them uses a watermark that could drop data: quotes or
-ledger rows arriving weeks late still update their group.  Their state is
-bounded by keys, not rows: currencies x hours, customers x months, and
-(for trade counts) trade-hours, which at cluster scale should live in the
-RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
+ledger rows arriving weeks late still count.  Only the rate table keeps
+state in Spark, one row per currency and hour; the other jobs compare or
+count what their batches have written.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fxtally.functions import hour_start, month_key
+from fxtally.functions.time import DAY_US, epoch_micros
 from fxtally.operators.valuation import owned_accounts, traded_pairs
 from fxtally.sources.tables import LEDGER, LEDGER_COLUMNS
 from fxtally.streaming.sinks import read_batches, start_batches
@@ -39,6 +39,7 @@ TRADE_HOUR_ROWS = T.StructType(
         T.StructField("foreign_id", T.LongType()),
     ]
 )
+PASSED_ROWS = T.StructType([T.StructField("day", T.LongType()), T.StructField("row_key", T.BinaryType())])
 
 
 def _paths(state_dir: str):
@@ -78,25 +79,35 @@ def hourly_rates_table(spark: SparkSession, state_dir: str) -> DataFrame:
 # Ledger de-duplication
 
 
-def start_ledger_dedup(entries: DataFrame, state_dir: str, delay: str = "1 day", **kw) -> StreamingQuery:
-    """Pass ledger rows on with repeated deliveries of the same row removed.
+def _row_key(rows: DataFrame) -> DataFrame:
+    """Add day (UTC, of created_at) and row_key, a digest of all eight columns.
 
-    Rows are compared on all eight columns (NaN equal to NaN, -0.0 to 0.0,
-    the memo through its MD5 digest).  Equal rows share their created_at,
-    so state for a row can be dropped once the created_at watermark has
-    passed it by `delay`: the stream arrives in created_at order, so the
-    delay only has to cover how far out of that order rows can come.
+    NaN equals NaN and -0.0 equals 0.0, as in a whole-row distinct.
     """
     amount = F.col("balance_delta")
-    keyed = entries.withWatermark("created_at", delay).select(
-        *LEDGER_COLUMNS,
-        F.when(F.isnan(amount), F.lit(float("nan"))).otherwise(amount + F.lit(0.0)).alias("amount_key"),
-        F.unhex(F.md5(F.col("description"))).alias("memo_key"),
-    )
-    keys = [c for c in LEDGER_COLUMNS if c not in ("balance_delta", "description")]
-    unique = keyed.dropDuplicates(keys + ["amount_key", "memo_key"]).select(*LEDGER_COLUMNS)
+    parts = {c: F.col(c).cast("string") for c in LEDGER_COLUMNS}
+    parts["balance_delta"] = F.when(F.isnan(amount), "NaN").otherwise((amount + F.lit(0.0)).cast("string"))
+    parts |= {c: epoch_micros(F.col(c)).cast("string") for c in ("timestamp_at", "created_at")}
+    whole = F.to_json(F.struct(*[v.alias(k) for k, v in parts.items()]))
+    return rows.withColumns({"day": F.floor(epoch_micros(F.col("created_at")) / DAY_US), "row_key": F.unhex(F.md5(whole))})
+
+
+def start_ledger_dedup(entries: DataFrame, state_dir: str, **kw) -> StreamingQuery:
+    """Pass each distinct ledger row on once, however late a repeat or a new row comes.
+
+    Equal rows share their created_at, so a batch is compared with the rows
+    that earlier batches passed on for the same days; no row ages out.
+    """
     out, ckpt = _paths(state_dir)
-    return start_batches(unique, out, ckpt, **kw)
+
+    def unseen(batch: DataFrame, batch_id: int) -> DataFrame:
+        fresh = _row_key(batch).dropDuplicates(["day", "row_key"])
+        # One number per day of the batch: bounded by the length of the history.
+        days = [r["day"] for r in fresh.select("day").distinct().collect()]
+        passed = read_batches(batch.sparkSession, out, PASSED_ROWS).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+        return fresh.join(passed.select("day", "row_key"), ["day", "row_key"], "left_anti")
+
+    return start_batches(entries.select(*LEDGER_COLUMNS), out, ckpt, prepare=unseen, partition_by="day", **kw)
 
 
 def deduplicated_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -117,12 +128,12 @@ def streaming_legs(entries: DataFrame, accounts: DataFrame, trades: DataFrame) -
 def start_monthly_active_users(
     entries: DataFrame, accounts: DataFrame, trades: DataFrame, state_dir: str, **kw
 ) -> StreamingQuery:
-    """Record each customer-month the first time one of its legs arrives."""
+    """Record the customer-months of each batch; the reader counts them once."""
     months = streaming_legs(entries, accounts, trades).select(
         "user_id", month_key(F.col("timestamp_at")).alias("year_month")
     )
     out, ckpt = _paths(state_dir)
-    return start_batches(months.dropDuplicates(["user_id", "year_month"]), out, ckpt, **kw)
+    return start_batches(months, out, ckpt, prepare=lambda batch, _: batch.distinct(), **kw)
 
 
 def monthly_active_counts(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -138,12 +149,12 @@ def monthly_active_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 def start_pair_hour_trades(
     entries: DataFrame, accounts: DataFrame, trades: DataFrame, state_dir: str, **kw
 ) -> StreamingQuery:
-    """Record each (pair, clock hour, trade) the first time a leg of it arrives."""
+    """Record each batch's (pair, clock hour, trade); the reader counts them once."""
     hours = streaming_legs(entries, accounts, trades).select(
         "market_pair", hour_start(F.col("timestamp_at")).alias("hour_start"), "foreign_id"
     )
     out, ckpt = _paths(state_dir)
-    return start_batches(hours.dropDuplicates(["market_pair", "hour_start", "foreign_id"]), out, ckpt, **kw)
+    return start_batches(hours, out, ckpt, prepare=lambda batch, _: batch.distinct(), **kw)
 
 
 def pair_hour_trade_counts(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -27,12 +27,17 @@ def file_stream(
     )
 
 
-def batch_writer(out_dir: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
+def batch_writer(
+    out_dir: str, prepare: Callable[[DataFrame, int], DataFrame] | None = None, partition_by: str | None = None
+):
     """A foreachBatch function writing each batch to ``out_dir/batch_id=N`` (overwrite)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        rows.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        rows = prepare(batch, batch_id) if prepare else batch
+        writer = rows.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{out_dir}/batch_id={batch_id}")
 
     return write
 
@@ -42,7 +47,8 @@ def start_batches(
     out_dir: str,
     checkpoint_dir: str,
     output_mode: str = "append",
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    prepare: Callable[[DataFrame, int], DataFrame] | None = None,
+    partition_by: str | None = None,
     available_now: bool = True,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -50,7 +56,7 @@ def start_batches(
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(batch_writer(out_dir, prepare))
+        .foreachBatch(batch_writer(out_dir, prepare, partition_by))
     )
     if name:
         writer = writer.queryName(name)

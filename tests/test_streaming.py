@@ -80,3 +80,13 @@ def test_file_merge_stream(spark, sf_small, scratch):
     assert _same(file_merge.merged_ledger(spark, f"{scratch}/st", ledger), expected)
     invalid = parse_ledger_lines(lines).where("NOT valid").count()
     assert file_merge.quarantine(spark, f"{scratch}/st").count() == invalid
+
+
+def test_dedup_passes_on_rows_that_come_weeks_late(spark, sf_small, scratch):
+    ledger = read_table(spark, sf_small, "ledger_entries").orderBy("created_at", "id").limit(4000).cache()
+    late = ledger.orderBy("created_at", "id").limit(50)
+    src = f"{scratch}/src"
+    for number, part in enumerate((ledger.exceptAll(late), late, ledger.limit(500))):
+        part.coalesce(1).write.parquet(f"{src}/{number}")
+        _run(stream_jobs.start_ledger_dedup(file_stream(spark, f"{src}/*", LEDGER), f"{scratch}/dedup"))
+    assert _same(stream_jobs.deduplicated_ledger(spark, f"{scratch}/dedup"), ledger.distinct())
