@@ -1,10 +1,11 @@
 """Trading-fee revenue: what the exchange earns from fee legs of trades.
 
 A fee leg is a trade leg whose memo starts with "Trading fee" (any case,
-after trimming).  Legs follow the same rules as priced legs (distinct
-ledger rows, owned accounts, trades with a pair, the currency's rate at the
-nearest hour); the report sums their absolute amounts per fee currency and
-month, in the currency and in USD.
+after trimming).  An entry delivered or corrected several times counts once,
+with its latest values.  Owners, trades and rates are found as for priced
+legs.  A fee leaves the customer's balance, so income is the negated amount
+and a refund lowers it; the report sums both per fee currency and month, in
+the currency and in USD.
 """
 
 from __future__ import annotations
@@ -20,19 +21,10 @@ FEE_MEMO = "trading fee"
 
 def fee_legs(ledger: DataFrame, accounts: DataFrame, trades: DataFrame) -> DataFrame:
     """Owned trade legs whose memo marks them as trading fees."""
-    memo = F.lower(F.trim(F.col("description")))
-    keyed = ledger.where(F.col("timestamp_at").isNotNull() & F.col("foreign_id").isNotNull()).select(
-        "id",
-        "account_id",
-        "foreign_id",
-        "currency",
-        "balance_delta",
-        "timestamp_at",
-        "created_at",
-        F.unhex(F.md5(F.col("description"))).alias("description_digest"),
-        memo.startswith(FEE_MEMO).alias("is_fee"),
-    )
-    entries = keyed.repartition("foreign_id").distinct().where(F.col("is_fee"))
+    is_fee = F.lower(F.trim(F.col("description"))).startswith(FEE_MEMO)
+    rows = ledger.where(F.col("timestamp_at").isNotNull() & F.col("foreign_id").isNotNull() & is_fee)
+    latest = F.max(F.struct("created_at", "timestamp_at", "balance_delta", "currency", "account_id", "foreign_id"))
+    entries = rows.groupBy("id").agg(latest.alias("e")).select("id", "e.*").drop("created_at")
     return entries.join(traded_pairs(trades), "foreign_id").join(owned_accounts(accounts), "account_id")
 
 
@@ -46,8 +38,8 @@ def trading_fee_revenue(
         "currency",
         month_key(F.col("timestamp_at")).alias("year_month"),
         "user_id",
-        F.abs(F.nanvl(F.col("balance_delta"), F.lit(None).cast("double"))).alias("amount"),
-        F.abs(usd_value(F.col("balance_delta"), F.col("rate"))).alias("usd"),
+        (-F.nanvl(F.col("balance_delta"), F.lit(None).cast("double"))).alias("amount"),
+        (-usd_value(F.col("balance_delta"), F.col("rate"))).alias("usd"),
     )
     return valued.groupBy("currency", "year_month").agg(
         F.count(F.lit(1)).alias("fee_legs"),

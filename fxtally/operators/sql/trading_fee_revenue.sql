@@ -3,10 +3,11 @@ SELECT currency, year_month, count(*) AS fee_legs, count(DISTINCT user_id) AS cu
        count(*) FILTER (WHERE usd IS NULL) AS unpriced_legs
 FROM (
     SELECT l.currency, strftime(l.timestamp_at AT TIME ZONE 'UTC', '%Y-%m') AS year_month, o.user_id,
-           CASE WHEN isnan(l.balance_delta) THEN NULL ELSE abs(l.balance_delta) END AS amount,
-           CASE WHEN isnan(l.balance_delta) THEN NULL ELSE abs(l.balance_delta * h.rate) END AS usd
-    FROM (SELECT DISTINCT * FROM ledger_entries
-          WHERE timestamp_at IS NOT NULL AND starts_with(lower(trim(description)), 'trading fee')) l
+           CASE WHEN isnan(l.balance_delta) THEN NULL ELSE -l.balance_delta END AS amount,
+           CASE WHEN isnan(l.balance_delta) THEN NULL ELSE -l.balance_delta * h.rate END AS usd
+    FROM (SELECT * FROM ledger_entries
+          WHERE timestamp_at IS NOT NULL AND foreign_id IS NOT NULL AND starts_with(lower(trim(description)), 'trading fee')
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC, timestamp_at DESC, balance_delta DESC) = 1) l
     JOIN pairs p ON p.foreign_id = l.foreign_id
     JOIN owners o ON o.account_id = l.account_id
     LEFT JOIN hourly h ON h.currency = l.currency
