@@ -13,7 +13,9 @@ its tables are complete.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,6 +98,11 @@ def _fingerprints(active: DataFrame) -> dict[str, list[int]]:
     return {r["year_month"]: [int(r["n"]), int(r["h"] or 0)] for r in rows.collect()}
 
 
+def _row_prints(df: DataFrame, key: Column) -> dict[str, list[int]]:
+    rows = df.groupBy(key.alias("k")).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*df.columns)).alias("h"))
+    return {r["k"]: [r["n"], r["h"]] for r in rows.collect()}
+
+
 class StatusRollForward:
     """Lifecycle statuses rolled forward one month at a time from per-customer state.
 
@@ -202,7 +209,11 @@ class ActivityRefresh:
     that the month is finished and which run holds it.  Nothing is copied
     or removed; the table is read month by month from the recorded runs.  A
     rerun after a stop finishes the remaining months of the same run.
-    Accounts, trades and rates are read as they are.
+
+    Each run also records fingerprints of what it read.  Quotes that change
+    rebuild from the month before theirs on, as a leg may take its rate from
+    the next hour; changed accounts, trades or ledger rows that had been read
+    before rebuild every month.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
@@ -220,15 +231,19 @@ class ActivityRefresh:
             return
         doc = self.progress.read()
         pending = doc.get("pending")
-        if not pending or pending.get("target") != target:
-            if doc.get("watermark") == target:
-                return
-            pending = {"target": target, "from_month": self._first_changed(ledger, doc.get("watermark")), "done": []}
-            if pending["from_month"] == NOTHING_CHANGED:
-                self.progress.write({**{k: v for k, v in doc.items() if k != "pending"}, "watermark": target})
+        prints = self._prints(tables, ledger)
+        if not pending or pending.get("target") != target or pending.get("prints") != prints:
+            changed = self._first_affected(ledger, doc, prints)
+            if doc.get("watermark") != target:
+                changed = min(changed, self._first_changed(ledger, doc.get("watermark")))
+            pending = {"target": target, "prints": prints, "run": f"{target}-{uuid.uuid4().hex[:8]}", "from_month": changed, "done": []}
+            if changed == NOTHING_CHANGED:
+                kept = {k: v for k, v in doc.items() if k != "pending"}
+                self.progress.write({**kept, "watermark": target, "prints": prints})
                 return
             self.progress.write({**doc, "pending": pending})
-        run_dir = self._run_dir(target)
+        run = pending["run"]
+        run_dir = self._run_dir(run)
         if not pending.get("staged"):
             current = ExchangeTables(tables.accounts, ledger, tables.trades, tables.rates)
             activity, active = self._rebuild(current, pending["from_month"], doc)
@@ -245,20 +260,44 @@ class ActivityRefresh:
             if m in pending["done"]:
                 continue
             if m in months:
-                sources[m] = target
+                sources[m] = run
             else:
                 sources.pop(m, None)
             if m in active_months:
-                active_sources[m] = target
+                active_sources[m] = run
             pending["done"].append(m)
             self.progress.write({**doc, "activity_runs": sources, "active_runs": active_sources, "pending": pending})
             processed += 1
             if stop_after is not None and processed >= stop_after:
                 raise Interrupted(f"stopped after {m}")
-        self.progress.write({"watermark": target, "activity_runs": sources, "active_runs": active_sources})
-
-    def _run_dir(self, target: int) -> str:
-        return f"{self.root}/runs/{target}"
+        self.progress.write({"watermark": target, "prints": prints, "activity_runs": sources, "active_runs": active_sources})
+
+    def _run_dir(self, run: str) -> str:
+        return f"{self.root}/runs/{run}"
+
+    def _prints(self, tables: ExchangeTables, ledger: DataFrame) -> dict:
+        """Row counts and hashes of the inputs, by month where the table has times."""
+        return {
+            "accounts": _row_prints(tables.accounts, F.lit("all")),
+            "trades": _row_prints(tables.trades, F.lit("all")),
+            "rates": _row_prints(tables.rates, month_key(F.col("reference_at"))),
+            "ledger": _row_prints(ledger, month_key(F.col("created_at"))),
+        }
+
+    def _first_affected(self, ledger: DataFrame, doc: dict, prints: dict) -> str:
+        """The earliest month that changes to rows read before can reach."""
+        old = doc.get("prints")
+        if not old:
+            return NOTHING_CHANGED if doc.get("watermark") is None else "0000-00"
+        read = ledger.where(epoch_micros(F.col("created_at")) <= F.lit(doc["watermark"]))
+        same_ledger = old["ledger"] == prints["ledger"] or old["ledger"] == _row_prints(read, month_key(F.col("created_at")))
+        if old["accounts"] != prints["accounts"] or old["trades"] != prints["trades"] or not same_ledger:
+            return "0000-00"
+        months = [m for m in {*old["rates"], *prints["rates"]} if old["rates"].get(m) != prints["rates"].get(m)]
+        if not months:
+            return NOTHING_CHANGED
+        year, month = map(int, min(months).split("-"))
+        return f"{year - (month == 1):04d}-{(month - 2) % 12 + 1:02d}"
 
     def _rebuild(self, tables: ExchangeTables, from_month: str, doc: dict):
         """Activity rows and monthly active customers of every month from `from_month` on."""

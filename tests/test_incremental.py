@@ -75,3 +75,18 @@ def test_refresh_ignores_rows_without_posting_time(spark, sf_small, scratch):
     refresh.run(grown)
     assert refresh.progress.read()["watermark"] > 0
     assert _same(refresh.table(), before)
+
+
+def test_refresh_follows_changed_quotes_and_accounts(spark, sf_small, scratch):
+    from fxtally.sources.tables import ExchangeTables
+
+    t = load_exchange(spark, sf_small)
+    refresh = incremental.ActivityRefresh(spark, scratch)
+    late = F.col("reference_at") >= "2020-07-01"
+    refresh.run(ExchangeTables(t.accounts, t.ledger, t.trades, t.rates.where(~late)))
+    refresh.run(t)
+    assert _same(refresh.table(), ExchangeAnalytics(t).activity)
+    moved = t.accounts.withColumn("user_id", F.when(F.col("user_id") == 11, 12).otherwise(F.col("user_id")))
+    changed = ExchangeTables(moved, t.ledger, t.trades, t.rates)
+    refresh.run(changed)
+    assert _same(refresh.table(), ExchangeAnalytics(changed).activity)
