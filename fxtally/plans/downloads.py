@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fxtally.functions import export_time_text, sum0
 from fxtally.operators import comparison, volumes
 from fxtally.plans.analytics import ExchangeAnalytics
+from fxtally.sources.csv import CSV_TEXT
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def downloads(facts: DataFrame, activity: DataFrame, sel: Selection) -> dict[str
     )
     comparison_rows = comparison.client_comparison(activity)
     return {
-        "customer_activity": activity.select(
+        "customer_activity": activity.orderBy("timestamp_at", "user_id", "market_pair", "usd_volume").select(
             F.when(F.col("status") == "Churned", F.lit("-"))
             .otherwise(export_time_text(F.col("timestamp_at")))
             .alias("timestamp_at"),
@@ -96,7 +97,7 @@ def write_downloads(
 
     Trade facts and activity are computed once and written under
     ``out_dir/_tables``; every download is derived from those two tables.
-    Row counts are read back from the written files.
+    Rows are counted as they are written.
     """
     root = out_dir.rstrip("/")
     a.facts.write.mode("overwrite").parquet(f"{root}/_tables/facts")
@@ -107,14 +108,8 @@ def write_downloads(
     counted = []
     for name, df in downloads(facts, activity, sel).items():
         path = f"{root}/{name}"
-        df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-        written = spark.read.option("header", True).csv(path)
-        counted.append(
-            written.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("download"), "rows", F.lit(path).alias("path")
-            )
-        )
-    out = counted[0]
-    for part in counted[1:]:
-        out = out.unionByName(part)
-    return out
+        seen = Observation()
+        rows = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("overwrite").option("header", True).options(**CSV_TEXT).csv(path)
+        counted.append((name, seen.get["rows"], path))
+    return spark.createDataFrame(counted, "download string, rows long, path string")

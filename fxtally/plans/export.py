@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxtally.functions import export_time_text
+from fxtally.sources.csv import CSV_TEXT
 
 EXPORT_COLUMNS = ["timestamp_at", "year_month", "user_id", "status", "market_pair", "usd_volume"]
 _ROW_BITS = 33
@@ -92,9 +93,7 @@ def write_single_csv(spark: SparkSession, ordered: DataFrame, out_file: str) ->
     parts_dir = f"{parent.toString()}/.parts-{run}"
     tmp_file = jvm.org.apache.hadoop.fs.Path(f"{parent.toString()}/.{target.getName()}.{run}.tmp")
 
-    ordered.write.option("header", False).option("escape", '"').option("nullValue", "").option(
-        "emptyValue", ""
-    ).csv(parts_dir)
+    ordered.write.option("header", False).options(**CSV_TEXT).option("emptyValue", "").csv(parts_dir)
 
     parts = sorted(
         (s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(parts_dir))),

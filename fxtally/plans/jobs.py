@@ -328,17 +328,15 @@ def _run_folder(spark: SparkSession, job: str, base_path: str) -> str:
 
 
 def monthly_status_rollforward(spark: SparkSession, base_path: str, state_dir: str | None = None) -> DataFrame:
-    """Statuses rolled forward month by month; pass a stable `state_dir` to resume a previous run."""
-    roll = incremental.StatusRollForward(spark, state_dir or _run_folder(spark, "monthly_status_rollforward", base_path))
+    """Statuses rolled forward month by month; a rerun resumes from the last finished month."""
+    roll = incremental.StatusRollForward(spark, state_dir or job_folder(spark, "monthly_status_rollforward", base_path))
     roll.run(_a(spark, base_path).active)
     return roll.table()
 
 
 def activity_incremental_refresh(spark: SparkSession, base_path: str, state_dir: str | None = None) -> DataFrame:
-    """The activity table maintained month by month; pass a stable `state_dir` to resume."""
-    refresh = incremental.ActivityRefresh(
-        spark, state_dir or _run_folder(spark, "activity_incremental_refresh", base_path)
-    )
+    """The activity table maintained month by month; a rerun does only what is left or has changed."""
+    refresh = incremental.ActivityRefresh(spark, state_dir or job_folder(spark, "activity_incremental_refresh", base_path))
     refresh.run(load_exchange(spark, base_path))
     return refresh.table()
 
@@ -362,7 +360,9 @@ def churn_propensity(spark: SparkSession, base_path: str, model_dir: str | None
     return scores
 
 
-def dashboard_downloads(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
-    """Every dashboard download for the default selection; returns (download, rows, path)."""
+def dashboard_downloads(
+    spark: SparkSession, base_path: str, out_dir: str | None = None, selection: downloads.Selection | None = None
+) -> DataFrame:
+    """Every dashboard download for `selection`, or for the busiest one; returns (download, rows, path)."""
     folder = out_dir or f"{job_folder(spark, 'dashboard_downloads', base_path)}/downloads"
-    return downloads.write_downloads(spark, _a(spark, base_path), folder)
+    return downloads.write_downloads(spark, _a(spark, base_path), folder, selection)

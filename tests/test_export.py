@@ -47,6 +47,7 @@ def test_export_matches_brute_force_order(spark, sf_mid, scratch):
     assert len(lines) == n + 1
     for line, r in zip(lines[1:], rows):
         assert line[0] == r["timestamp_at"] and line[1] == r["year_month"] and int(line[2]) == r["user_id"]
+        assert line[3:5] == [r["status"], r["market_pair"]]
         if r["usd_volume"] is None:
             assert line[5] == ""
         else:
@@ -63,3 +64,11 @@ def test_export_time_text_is_utc(spark, sf_small, scratch):
         (F.col("timestamp_at") != "-") & ~F.col("timestamp_at").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}$")
     )
     assert bad.count() == 0
+
+
+def test_files_keep_the_spaces_of_text(spark, scratch):
+    from fxtally.plans.export import write_single_csv
+
+    pairs = [(" XBT/MYR", 1), ("XBT/ZAR ", 2), ('a "b", c', 3)]
+    write_single_csv(spark, spark.createDataFrame(pairs, "market_pair string, n int").coalesce(1), f"{scratch}/pairs.csv")
+    assert _file_rows(spark, f"{scratch}/pairs.csv")[1:] == [[p, str(n)] for p, n in pairs]
