@@ -240,3 +240,22 @@ def approx_active_by_pair(legs: DataFrame, relative_error: float = 0.01) -> Data
         F.approx_count_distinct("user_id", relative_error).alias("customers"),
         F.count(F.lit(1)).alias("legs"),
     )
+
+
+def market_maker_share(priced: DataFrame, facts: DataFrame, maker: int = 7) -> DataFrame:
+    """Share of each pair's volume in which the house market maker trades with a customer.
+
+    A trade counts if it has a leg of `maker` and a leg of someone else,
+    whichever came first.
+    """
+    own = F.col("user_id") == F.lit(maker)
+    made = priced.groupBy("foreign_id").agg(F.bool_or(own).alias("own"), F.bool_or(~own).alias("other"))
+    made = made.where("own and other").select("foreign_id", F.lit(True).alias("made"))
+    rows = facts.select("foreign_id", "market_pair", "usd_volume").join(made, "foreign_id", "left")
+    per_pair = rows.groupBy("market_pair").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.count_if(F.col("made")).alias("maker_trades"),
+        sum0(F.col("usd_volume")).alias("usd_volume"),
+        sum0(F.when(F.col("made"), F.col("usd_volume"))).alias("maker_usd_volume"),
+    )
+    return per_pair.withColumn("maker_share", ratio(F.col("maker_usd_volume"), F.col("usd_volume")))

@@ -295,6 +295,11 @@ def trading_fee_revenue(spark: SparkSession, base_path: str) -> DataFrame:
     return revenue.trading_fee_revenue(t.ledger, t.accounts, t.trades, a.hourly_rates)
 
 
+def market_maker_share(spark: SparkSession, base_path: str) -> DataFrame:
+    a = _a(spark, base_path)
+    return volumes.market_maker_share(a.priced, a.facts)
+
+
 def late_leg_audit(spark: SparkSession, base_path: str) -> DataFrame:
     return audits.late_leg_audit(read_table(spark, base_path, "ledger_entries"))
 
