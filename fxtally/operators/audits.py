@@ -194,6 +194,11 @@ def reference_table_audit(accounts: DataFrame, trades: DataFrame, rates: DataFra
     )
 
 
+# Problems that silently change the reports: warn from the first row on.
+LEDGER_LIMITS = {"unknown_account": 0, "null_time": 0, "bad_amount": 0}
+REFERENCE_LIMITS = {"accounts.owner_conflicts": 0, "trades.ids_with_variants": 0}
+
+
 def enforce_limits(audit: DataFrame, limits: dict[str, int], fail: bool = False) -> list[str]:
     """Compare audit counts with configured limits; warn, or raise when `fail` is set.
 
@@ -230,9 +235,9 @@ def account_owner_conflicts(accounts: DataFrame, ledger: DataFrame) -> DataFrame
         )
         .where(F.col("owners") >= 2)
     )
+    theirs = ledger.join(conflicts.select(F.col("id").alias("account_id")), "account_id", "left_semi")
     per_account = (
-        distinct_ledger(ledger)
-        .where(F.col("account_id").isNotNull())
+        distinct_ledger(theirs)
         .groupBy(F.col("account_id").alias("id"))
         .agg(F.count(F.lit(1)).alias("ledger_rows"))
     )

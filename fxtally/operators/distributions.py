@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fxtally.functions import ratio
 
 GRID_POINTS = 500
+# exp(-z * z / 2) is exactly 0 in double arithmetic for every |z| above this.
+KERNEL_REACH = 39.0
 
 
 def trade_histogram(facts: DataFrame) -> DataFrame:
@@ -51,9 +53,10 @@ def client_volume_density(client_avgs: DataFrame, points: int = GRID_POINTS) ->
     density(i) = mean over x of exp(-((value - x) / h)^2 / 2) / (h * sqrt(2 pi)).
     Groups with fewer than two values, or all values equal, give no rows.
 
-    Each customer value meets every grid point once; partial aggregation
-    reduces that to at most `points` rows per group and task before the
-    shuffle.  Group statistics are broadcast: one row per month and status.
+    Each customer value meets the grid points that its kernel reaches; at the
+    others it adds exactly 0.  Partial aggregation reduces that to at most
+    `points` rows per group and task before the shuffle.  Group statistics are
+    broadcast: one row per month and status.
     """
     x = F.col("avg_client_volume")
     values = client_avgs.where(x.isNotNull()).select("year_month", "status", x.alias("x"))
@@ -68,20 +71,19 @@ def client_volume_density(client_avgs: DataFrame, points: int = GRID_POINTS) ->
         .where((F.col("n") >= 2) & (F.col("hi") > F.col("lo")))
         .withColumn("bandwidth", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     )
-    grid = values.join(F.broadcast(stats), ["year_month", "status"]).select(
-        "year_month",
-        "status",
-        "x",
-        "n",
-        "lo",
-        "hi",
-        "bandwidth",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-    )
+    step = (F.col("hi") - F.col("lo")) / F.lit(float(points))
+    reach = F.lit(KERNEL_REACH) * F.col("bandwidth")
+    first = F.greatest(F.floor((F.col("x") - reach - F.col("lo")) / step), F.lit(0))
+    last = F.least(F.ceil((F.col("x") + reach - F.col("lo")) / step), F.lit(points - 1))
+    columns = ["year_month", "status", "n", "lo", "hi", "bandwidth"]
+    # a row without x for every grid point, so that points out of all reach are there too
+    whole = stats.select(*columns, F.lit(None).cast("double").alias("x"), F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    near = values.join(F.broadcast(stats), ["year_month", "status"])
+    grid = near.select(*columns, "x", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point")).unionByName(whole)
     value = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(float(points))
     z = (value - F.col("x")) / F.col("bandwidth")
     summed = grid.groupBy("year_month", "status", "point").agg(
-        F.sum(F.exp(-0.5 * z * z)).alias("k"),
+        F.coalesce(F.sum(F.exp(-0.5 * z * z)), F.lit(0.0)).alias("k"),
         F.max("n").alias("n"),
         F.max("lo").alias("lo"),
         F.max("hi").alias("hi"),

@@ -13,7 +13,8 @@ Plan shape, chosen for a ledger far larger than every other table:
   back to a shuffle join otherwise.
 * The collapse to trades is one ``groupBy('foreign_id')`` with partial
   aggregation: the mean of absolute leg values, and the earliest leg picked
-  with ``min(struct(...))`` instead of a sort.
+  with ``min(struct(...))``.  The struct holds text, so Spark aggregates by
+  sorting each task's legs.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from fxtally.functions import (
     usd_value,
 )
 
+# How the memo of a trading fee begins.
+FEE_MEMO = "Trading fee"
+
 LEG_COLUMNS = [
     "foreign_id",
     "user_id",
@@ -116,6 +120,7 @@ def distinct_trade_entries(ledger: DataFrame) -> DataFrame:
         "timestamp_at",
         "created_at",
         F.unhex(F.md5(F.col("description"))).alias("description_digest"),
+        F.coalesce(F.col("description").startswith(FEE_MEMO), F.lit(False)).alias("fee"),
     )
     return keyed.repartition("foreign_id").distinct()
 
@@ -124,8 +129,9 @@ def trade_legs(accounts: DataFrame, ledger: DataFrame, trades: DataFrame) -> Dat
     """Unpriced trade legs: owned, distinct ledger rows of trades with a pair.
 
     Columns: foreign_id, account_id, user_id, currency, balance_delta,
-    timestamp_at, year_month, day, hour, market_pair.  Calendar fields come
-    from the unrounded UTC posting time.
+    timestamp_at, created_at, fee (whether the leg is a trading fee),
+    year_month, day, hour, market_pair.  Calendar fields come from the
+    unrounded UTC posting time.
     """
     entries = distinct_trade_entries(ledger)
     legs = entries.join(traded_pairs(trades), "foreign_id").join(
@@ -139,6 +145,8 @@ def trade_legs(accounts: DataFrame, ledger: DataFrame, trades: DataFrame) -> Dat
         "currency",
         "balance_delta",
         "timestamp_at",
+        "created_at",
+        "fee",
         month_key(ts).alias("year_month"),
         day_of_month(ts).alias("day"),
         hour_of_day(ts).alias("hour"),
@@ -179,27 +187,29 @@ def labelled_legs(priced: DataFrame, statuses: DataFrame) -> DataFrame:
     return attach_status(priced, statuses).select(*LEG_COLUMNS)
 
 
-def collapse_trades(priced: DataFrame) -> DataFrame:
-    """One row per trade from its priced legs, before status labelling.
+def collapse_trades(priced: DataFrame, *also: str) -> DataFrame:
+    """One row per trade (and value of the columns `also`) from its priced legs, before status labelling.
 
     usd_volume is the mean of the legs' absolute non-NULL values (NULL if
     none), not their sum.  Owner, time and pair come from the earliest leg;
     ties go to the smaller user_id, then the smaller pair.  Repeated legs
     count as often as they occur.
     """
-    per_trade = priced.groupBy("foreign_id").agg(
+    per_trade = priced.groupBy("foreign_id", *also).agg(
         F.avg(F.abs(finite(F.col("usd_volume")))).alias("usd_volume"),
         F.min(F.struct("timestamp_at", "user_id", "market_pair")).alias("first_leg"),
     )
     ts = F.col("timestamp_at")
     return per_trade.select(
         "foreign_id",
+        *also,
         F.col("first_leg.timestamp_at").alias("timestamp_at"),
         F.col("first_leg.user_id").alias("user_id"),
         F.col("first_leg.market_pair").alias("market_pair"),
         "usd_volume",
     ).select(
         "foreign_id",
+        *also,
         "timestamp_at",
         month_key(ts).alias("year_month"),
         day_of_month(ts).alias("day"),

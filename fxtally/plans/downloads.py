@@ -88,6 +88,28 @@ def downloads(facts: DataFrame, activity: DataFrame, sel: Selection) -> dict[str
     }
 
 
+def write_tables(a: ExchangeAnalytics, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write trade facts and activity, on which every download rests, under `out_dir`/_tables."""
+    spark, written = a.facts.sparkSession, []
+    for name, df in (("facts", a.facts), ("activity", a.activity)):
+        path = f"{out_dir.rstrip('/')}/_tables/{name}"
+        df.write.mode("overwrite").parquet(path)
+        written.append(spark.read.parquet(path))
+    return written[0], written[1]
+
+
+def write_reports(spark: SparkSession, facts: DataFrame, activity: DataFrame, out_dir: str, sel: Selection) -> DataFrame:
+    """Write every download for `sel`, counting its rows as they are written."""
+    counted = []
+    for name, df in downloads(facts, activity, sel).items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        seen = Observation()
+        rows = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("overwrite").option("header", True).options(**CSV_TEXT).csv(path)
+        counted.append((name, seen.get["rows"], path))
+    return spark.createDataFrame(counted, "download string, rows long, path string")
+
+
 def write_downloads(
     spark: SparkSession, a: ExchangeAnalytics, out_dir: str, sel: Selection | None = None
 ) -> DataFrame:
@@ -95,21 +117,8 @@ def write_downloads(
 
     Without `sel`, the default selection of the written facts is used.
 
-    Trade facts and activity are computed once and written under
-    ``out_dir/_tables``; every download is derived from those two tables.
-    Rows are counted as they are written.
+    Trade facts and activity are computed and written once; every download
+    is derived from those two tables.
     """
-    root = out_dir.rstrip("/")
-    a.facts.write.mode("overwrite").parquet(f"{root}/_tables/facts")
-    a.activity.write.mode("overwrite").parquet(f"{root}/_tables/activity")
-    facts = spark.read.parquet(f"{root}/_tables/facts")
-    activity = spark.read.parquet(f"{root}/_tables/activity")
-    sel = sel or default_selection(facts)
-    counted = []
-    for name, df in downloads(facts, activity, sel).items():
-        path = f"{root}/{name}"
-        seen = Observation()
-        rows = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        rows.write.mode("overwrite").option("header", True).options(**CSV_TEXT).csv(path)
-        counted.append((name, seen.get["rows"], path))
-    return spark.createDataFrame(counted, "download string, rows long, path string")
+    facts, activity = write_tables(a, out_dir)
+    return write_reports(spark, facts, activity, out_dir, sel or default_selection(facts))

@@ -1,7 +1,10 @@
 """Report jobs: each takes a SparkSession and the folder holding the tables.
 
-Every job reads the Parquet tables under ``base_path`` and returns a lazy
-DataFrame of its report; the caller decides where it is written.
+Every job reads the Parquet tables under ``base_path`` and returns a DataFrame
+of its report.  Most are lazy, and the caller decides where they are written.
+The tables that other work builds on (legs, trade facts, activity, ingested
+and merged ledger) are written by their job, below the job's own folder unless
+the caller names one; a rerun replaces them.
 """
 
 from __future__ import annotations
@@ -11,25 +14,36 @@ from pyspark.sql import DataFrame, SparkSession
 from fxtally.config import job_folder
 from fxtally.operators import (
     audits,
+    balances,
     cohorts,
     comparison,
     distributions,
+    grouping,
     lifecycle,
     merge,
+    prices,
     propensity,
+    restatement,
     revenue,
     volumes,
 )
-from fxtally.plans import downloads, export, incremental
+from fxtally.plans import downloads, export, incremental, selection
 from fxtally.plans.analytics import ExchangeAnalytics
 from fxtally.sources import ledger_files
-from fxtally.sources.tables import load_exchange, read_table
+from fxtally.sources.csv import load_exchange_csv
+from fxtally.sources.tables import ExchangeTables, load_exchange, read_table
 
 
 def _a(spark: SparkSession, base_path: str) -> ExchangeAnalytics:
     return ExchangeAnalytics.open(spark, base_path)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as the table at `path`, replacing an earlier one, and return the table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Valuation and lifecycle
 
 
@@ -37,12 +51,14 @@ def hourly_rates(spark: SparkSession, base_path: str) -> DataFrame:
     return _a(spark, base_path).hourly_rates
 
 
-def priced_legs(spark: SparkSession, base_path: str) -> DataFrame:
-    return _a(spark, base_path).priced_legs
+def priced_legs(spark: SparkSession, base_path: str, out_path: str | None = None) -> DataFrame:
+    """Write the legs table and return it."""
+    return _written(_a(spark, base_path).priced_legs, out_path or job_folder(spark, "priced_legs", base_path))
 
 
-def trade_facts(spark: SparkSession, base_path: str) -> DataFrame:
-    return _a(spark, base_path).facts
+def trade_facts(spark: SparkSession, base_path: str, out_path: str | None = None) -> DataFrame:
+    """Write the table of trade facts and return it."""
+    return _written(_a(spark, base_path).facts, out_path or job_folder(spark, "trade_facts", base_path))
 
 
 def monthly_active_users(spark: SparkSession, base_path: str) -> DataFrame:
@@ -57,8 +73,14 @@ def lifecycle_status(spark: SparkSession, base_path: str) -> DataFrame:
     return _a(spark, base_path).statuses
 
 
-def customer_activity(spark: SparkSession, base_path: str) -> DataFrame:
-    return _a(spark, base_path).activity
+def customer_activity(spark: SparkSession, base_path: str, out_path: str | None = None) -> DataFrame:
+    """Write the activity table and return it."""
+    return _written(_a(spark, base_path).activity, out_path or job_folder(spark, "customer_activity", base_path))
+
+
+def month_close_restatement(spark: SparkSession, base_path: str) -> DataFrame:
+    a = _a(spark, base_path)
+    return restatement.month_close_restatement(a.priced, a.statuses, a.facts)
 
 
 def segment_counts(spark: SparkSession, base_path: str) -> DataFrame:
@@ -165,6 +187,15 @@ def approx_active_by_pair(spark: SparkSession, base_path: str) -> DataFrame:
     return volumes.approx_active_by_pair(_a(spark, base_path).legs)
 
 
+def pair_daily_candles(spark: SparkSession, base_path: str) -> DataFrame:
+    return prices.pair_daily_candles(prices.trade_prices(_a(spark, base_path).legs))
+
+
+def customer_month_balances(spark: SparkSession, base_path: str) -> DataFrame:
+    a = _a(spark, base_path)
+    return balances.customer_month_balances(a.tables.ledger, a.tables.accounts, a.hourly_rates)
+
+
 # Comparisons
 
 
@@ -251,14 +282,26 @@ def reactivation_gaps(spark: SparkSession, base_path: str) -> DataFrame:
 # Data-quality audits
 
 
-def ledger_quality_audit(spark: SparkSession, base_path: str) -> DataFrame:
+def _checked(audit: DataFrame, limits: dict[str, int], fail: bool) -> DataFrame:
+    audit = audit.checkpoint()
+    audits.enforce_limits(audit, limits, fail)
+    return audit
+
+
+def ledger_quality_audit(
+    spark: SparkSession, base_path: str, limits: dict[str, int] = audits.LEDGER_LIMITS, fail: bool = False
+) -> DataFrame:
+    """Audit the ledger; warn, or raise when `fail` is set, about counts over `limits`."""
     t = load_exchange(spark, base_path)
-    return audits.ledger_quality_audit(t.ledger, t.accounts, t.trades)
+    return _checked(audits.ledger_quality_audit(t.ledger, t.accounts, t.trades), limits, fail)
 
 
-def reference_table_audit(spark: SparkSession, base_path: str) -> DataFrame:
+def reference_table_audit(
+    spark: SparkSession, base_path: str, limits: dict[str, int] = audits.REFERENCE_LIMITS, fail: bool = False
+) -> DataFrame:
+    """Audit accounts, trades and rates; warn, or raise when `fail` is set, about counts over `limits`."""
     t = load_exchange(spark, base_path)
-    return audits.reference_table_audit(t.accounts, t.trades, t.rates)
+    return _checked(audits.reference_table_audit(t.accounts, t.trades, t.rates), limits, fail)
 
 
 def account_owner_conflicts(spark: SparkSession, base_path: str) -> DataFrame:
@@ -313,14 +356,33 @@ def activity_csv_export(spark: SparkSession, base_path: str) -> DataFrame:
     return export.activity_csv_export(spark, _a(spark, base_path).activity, out_file)
 
 
-def ledger_csv_ingest(spark: SparkSession, base_path: str) -> DataFrame:
-    return ledger_files.ledger_csv_ingest(read_table(spark, base_path, "ledger_files"))
+def ledger_csv_ingest(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
+    """Write the export files' records, their malformed lines and counts per file; return all lines."""
+    parsed = ledger_files.parse_ledger_lines(read_table(spark, base_path, "ledger_files"))
+    return ledger_files.write_ingest(parsed, out_dir or job_folder(spark, "ledger_csv_ingest", base_path)).drop("line")
 
 
-def ledger_upsert(spark: SparkSession, base_path: str) -> DataFrame:
+def ledger_upsert(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
+    """Write the merged ledger and, beside it, the records that contradict it; return the ledger."""
+    root = out_dir or job_folder(spark, "ledger_upsert", base_path)
     parsed = ledger_files.parse_ledger_lines(read_table(spark, base_path, "ledger_files"))
+    records = _written(ledger_files.valid_records(parsed), f"{root}/records")
     ledger = read_table(spark, base_path, "ledger_entries")
-    return merge.ledger_upsert(ledger, ledger_files.valid_records(parsed))
+    _written(merge.conflicting_replays(ledger, records), f"{root}/conflicts")
+    return _written(merge.ledger_upsert(ledger, records), f"{root}/ledger")
+
+
+def activity_from_csv(spark: SparkSession, folder: str, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Customer activity from the CSV files in `folder` and the ledger export `lines`.
+
+    Writes under `out_dir`: `activity`, the ingested export lines, and
+    `quarantine` with every malformed row and the counts per file.
+    """
+    tables = load_exchange_csv(spark, folder, f"{out_dir}/quarantine")
+    parsed = ledger_files.write_ingest(ledger_files.parse_ledger_lines(lines), f"{out_dir}/exports")
+    merged = _written(merge.ledger_upsert(tables.ledger, ledger_files.valid_records(parsed)), f"{out_dir}/ledger")
+    activity = ExchangeAnalytics(ExchangeTables(tables.accounts, merged, tables.trades, tables.rates)).activity
+    return _written(activity, f"{out_dir}/activity")
 
 
 # Month-by-month jobs
@@ -365,6 +427,34 @@ def churn_propensity(spark: SparkSession, base_path: str, model_dir: str | None
     return scores
 
 
+def customer_groups(spark: SparkSession, base_path: str, model_dir: str | None = None) -> DataFrame:
+    """Customers in four groups of like trading; saves the model in the model folder."""
+    folder = model_dir or job_folder(spark, "customer_groups", base_path)
+    measures = _written(grouping.customer_measures(_a(spark, base_path).facts), f"{folder}/measures")
+    return grouping.group_customers(measures, folder)
+
+
+def dashboard_selection(
+    spark: SparkSession,
+    base_path: str,
+    month: str | None = None,
+    pair: str | None = None,
+    status: str | None = None,
+    customer: int | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """All dashboard figures for a selection, whose parts default to the first row of the activity download.
+
+    Every report is also written as a CSV download for the selection.
+    """
+    folder = out_dir or f"{job_folder(spark, 'dashboard_selection', base_path)}/downloads"
+    a = _a(spark, base_path)
+    facts, activity = downloads.write_tables(a, folder)
+    chosen = selection.opening_selection(activity, year_month=month, market_pair=pair, status=status, user_id=customer)
+    downloads.write_reports(spark, facts, activity, folder, chosen)
+    return selection.selected_figures(facts, activity, chosen)
+
+
 def dashboard_downloads(
     spark: SparkSession, base_path: str, out_dir: str | None = None, selection: downloads.Selection | None = None
 ) -> DataFrame:

@@ -49,10 +49,11 @@ def start_ledger_file_merge(lines: DataFrame, state_dir: str, available_now: boo
     d = _dirs(state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_ledger_lines(batch)
+        parsed = parse_ledger_lines(batch).persist()
         valid_records(parsed).write.mode("overwrite").parquet(f"{d['records']}/batch_id={batch_id}")
         quarantined_lines(parsed).write.mode("overwrite").parquet(f"{d['quarantine']}/batch_id={batch_id}")
         line_counts(parsed).write.mode("overwrite").parquet(f"{d['counts']}/batch_id={batch_id}")
+        parsed.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", d["checkpoint"]).foreachBatch(handle)
     if available_now:

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from fxtally.operators.merge import ledger_upsert
 from fxtally.plans import jobs
+from fxtally.plans.analytics import ExchangeAnalytics
+from fxtally.sources import ledger_files
+from fxtally.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 BATCH_REPORTS = [
@@ -19,14 +23,28 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _unwritten(spark, folder, report):
+    """The plan behind a report, also where its job writes the result and returns the table."""
+    a = ExchangeAnalytics.open(spark, folder)
+    parsed = ledger_files.parse_ledger_lines(read_table(spark, folder, "ledger_files"))
+    lazy = {
+        "priced_legs": a.priced_legs,
+        "trade_facts": a.facts,
+        "customer_activity": a.activity,
+        "ledger_csv_ingest": parsed.drop("line"),
+        "ledger_upsert": ledger_upsert(a.tables.ledger, ledger_files.valid_records(parsed)),
+    }
+    return lazy[report] if report in lazy else getattr(jobs, report)(spark, folder)
+
+
 @pytest.mark.parametrize("report", BATCH_REPORTS)
 def test_no_python_in_plan(spark, sf_small, report):
-    plan = _plan(getattr(jobs, report)(spark, sf_small))
+    plan = _plan(_unwritten(spark, sf_small, report))
     assert not any(node in plan for node in PYTHON_NODES), report
 
 
 def test_ledger_shuffled_once_and_filters_pushed(spark, sf_small):
-    df = jobs.customer_activity(spark, sf_small)
+    df = ExchangeAnalytics.open(spark, sf_small).activity
     df.collect()
     plan = _plan(df)
     final = plan.split("== Initial Plan ==")[0]
