@@ -2,9 +2,12 @@
 
 Plan shape, chosen for a ledger far larger than every other table:
 
-* The ledger is shuffled once, on ``foreign_id``.  That one exchange serves
+* Owners join first, so rows of accounts without one never travel further.
+  The planner broadcasts the owners where they are small; otherwise this is
+  the only other shuffle of ledger size.
+* The ledger is then shuffled on ``foreign_id``.  That one exchange serves
   the whole-row de-duplication (``foreign_id`` is one of the compared
-  columns) and the join to trades, which is then co-partitioned.
+  columns), the join to trades and the collapse to one row per trade.
 * Free-text ``description`` takes part in de-duplication only through its
   128-bit MD5 digest, so the long memo text never crosses the network.
 * Hourly rates are an aggregate of a table whose size is set by the number
@@ -83,11 +86,20 @@ def owned_accounts(accounts: DataFrame) -> DataFrame:
     """
     return (
         accounts.where(F.col("user_id").isNotNull())
+        .repartition("id")
         .distinct()
         .select(F.col("id").alias("account_id"), "user_id")
     )
 
 
+def account_owners(accounts: DataFrame) -> DataFrame:
+    """All owners of each account as one array: (account_id, owners).
+
+    An owner stands in it as often as `owned_accounts` lists them.
+    """
+    return owned_accounts(accounts).groupBy("account_id").agg(F.sort_array(F.collect_list("user_id")).alias("owners"))
+
+
 def traded_pairs(trades: DataFrame) -> DataFrame:
     """Distinct trade rows with a market pair, as (foreign_id, market_pair).
 
@@ -95,19 +107,20 @@ def traded_pairs(trades: DataFrame) -> DataFrame:
     """
     pair = market_pair(F.col("base_currency"), F.col("counter_currency"))
     return (
-        trades.distinct()
+        trades.repartition("id")
+        .distinct()
         .select(F.col("id").alias("foreign_id"), pair.alias("market_pair"))
         .where(F.col("market_pair").isNotNull())
     )
 
 
-def distinct_trade_entries(ledger: DataFrame) -> DataFrame:
-    """Whole-row distinct ledger entries that can be trade legs.
+def distinct_trade_entries(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Whole-row distinct ledger entries that can be trade legs, with their account's owners.
 
-    Keeps rows with a posting time and a trade id.  Rows equal in every
-    column collapse; rows differing in any column (``created_at`` or the
-    memo included) both survive.  The result is hash-partitioned on
-    ``foreign_id`` for the trade join.
+    Keeps rows with a posting time, a trade id and an owned account.  Rows
+    equal in every column collapse; rows differing in any column
+    (``created_at`` or the memo included) both survive.  The result is
+    hash-partitioned on ``foreign_id`` for the trade join.
     """
     keyed = ledger.where(
         F.col("timestamp_at").isNotNull() & F.col("foreign_id").isNotNull()
@@ -122,7 +135,7 @@ def distinct_trade_entries(ledger: DataFrame) -> DataFrame:
         F.unhex(F.md5(F.col("description"))).alias("description_digest"),
         F.coalesce(F.col("description").startswith(FEE_MEMO), F.lit(False)).alias("fee"),
     )
-    return keyed.repartition("foreign_id").distinct()
+    return keyed.join(account_owners(accounts), "account_id").repartition("foreign_id").distinct()
 
 
 def trade_legs(accounts: DataFrame, ledger: DataFrame, trades: DataFrame) -> DataFrame:
@@ -133,10 +146,8 @@ def trade_legs(accounts: DataFrame, ledger: DataFrame, trades: DataFrame) -> Dat
     year_month, day, hour, market_pair.  Calendar fields come from the
     unrounded UTC posting time.
     """
-    entries = distinct_trade_entries(ledger)
-    legs = entries.join(traded_pairs(trades), "foreign_id").join(
-        owned_accounts(accounts), "account_id"
-    )
+    entries = distinct_trade_entries(accounts, ledger)
+    legs = entries.join(traded_pairs(trades), "foreign_id").withColumn("user_id", F.explode("owners"))
     ts = F.col("timestamp_at")
     return legs.select(
         "foreign_id",

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from fxtally.operators import valuation
 from fxtally.operators.merge import ledger_upsert
 from fxtally.plans import jobs
 from fxtally.plans.analytics import ExchangeAnalytics
@@ -52,6 +54,31 @@ def test_ledger_shuffled_once_and_filters_pushed(spark, sf_small):
     assert "PushedFilters: [IsNotNull(timestamp_at), IsNotNull(foreign_id)" in final
 
 
+def _exchanges_above_scan(plan: str, column: str) -> list[str]:
+    """The hash exchanges that rows of the table with `column` pass through."""
+    lines = plan.splitlines()
+    depth = [len(x) - len(x.lstrip(" :+-")) for x in lines]
+    found = []
+    for i, line in enumerate(lines):
+        below = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+        if "Exchange hashpartitioning" in line and any("FileScan" in x and f"{column}#" in x for x in lines[i:below]):
+            found.append(line)
+    return found
+
+
+def test_ledger_moves_twice_when_tables_are_large(spark, sf_small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        a = ExchangeAnalytics.open(spark, sf_small)
+        # the table of hourly rates does not grow with trading
+        trades = valuation.collapse_trades(valuation.price_legs(a.legs, F.broadcast(a.hourly_rates)))
+        moves = _exchanges_above_scan(_plan(trades), "balance_delta")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [m.split("hashpartitioning(")[1].split("#")[0] for m in moves] == ["foreign_id", "account_id"]
+
+
 def test_top_clients_limit_before_shuffle(spark, sf_small):
     plan = jobs.top_clients_monthly(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
