@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from fxtally.functions import month_key, shift_month
 from fxtally.functions.time import epoch_micros
 from fxtally.operators.lifecycle import ACTIVITY_COLUMNS, customer_activity, lifecycle_detail
-from fxtally.operators.valuation import trade_facts, trade_legs
+from fxtally.operators.valuation import attach_status, collapse_trades, trade_legs
 from fxtally.plans.analytics import ExchangeAnalytics
 from fxtally.plans.progress import Progress
 from fxtally.sources.tables import ExchangeTables
@@ -63,6 +63,9 @@ ACTIVITY = T.StructType(
     ]
 )
 
+# Trades before they are labelled with a status.
+TRADES = T.StructType([f for f in ACTIVITY.fields if f.name != "status"])
+STATUSES = T.StructType([f for f in ROLLED.fields if f.name != "last_active_month"])
 
 # Earliest changed month when new rows change no month (they have no posting time).
 NOTHING_CHANGED = "9999-99"
@@ -144,6 +147,9 @@ class StatusRollForward:
         while start < len(months) and done.get(months[start]) == prints[months[start]]:
             start += 1
         done = {m: done[m] for m in months[:start]}
+        if start < len(months):
+            # months about to be written again are no longer finished
+            self.progress.write({"first_month": months[0], "months": done})
         processed = 0
         for i in range(start, len(months)):
             m = months[i]
@@ -198,17 +204,18 @@ class ActivityRefresh:
     same trade) and rebuilds that month and every later one:
 
     * the first run computes everything;
-    * a later run reads only ledger rows posted in or after that month (a
+    * a later run values only ledger rows posted in or after that month (a
       filter Parquet can prune on), takes the monthly active customers of
       earlier months from its own state, and recomputes statuses from that
       small table; trades with a leg before the month belong to an earlier
       month and are left out through a semi-join on their ids.
 
-    A run writes its rebuilt months once, partitioned by month, in its own
-    folder; then, month by month in order, it records in the progress file
-    that the month is finished and which run holds it.  Nothing is copied
-    or removed; the table is read month by month from the recorded runs.  A
-    rerun after a stop finishes the remaining months of the same run.
+    A run reads the ledger once for all changed months and writes their
+    trades and statuses by month in its own folder.  From these it computes
+    the months in order, and records in the progress file that a month is
+    finished and which run holds it.  The table is read month by month from
+    the recorded runs.  A rerun after a stop takes up the same run: finished
+    months, and trades already written, are not computed again.
 
     Each run also records fingerprints of what it read.  Quotes that change
     rebuild from the month before theirs on, as a leg may take its rate from
@@ -236,6 +243,8 @@ class ActivityRefresh:
             changed = self._first_affected(ledger, doc, prints)
             if doc.get("watermark") != target:
                 changed = min(changed, self._first_changed(ledger, doc.get("watermark")))
+            if pending:  # what a stopped run has begun to change is done anew
+                changed = min(changed, pending["from_month"])
             pending = {"target": target, "prints": prints, "run": f"{target}-{uuid.uuid4().hex[:8]}", "from_month": changed, "done": []}
             if changed == NOTHING_CHANGED:
                 kept = {k: v for k, v in doc.items() if k != "pending"}
@@ -246,32 +255,51 @@ class ActivityRefresh:
         run_dir = self._run_dir(run)
         if not pending.get("staged"):
             current = ExchangeTables(tables.accounts, ledger, tables.trades, tables.rates)
-            activity, active = self._rebuild(current, pending["from_month"], doc)
-            activity.write.mode("overwrite").partitionBy("year_month").parquet(f"{run_dir}/activity")
+            trades, active = self._rebuild(current, pending["from_month"], doc)
+            trades.write.mode("overwrite").partitionBy("year_month").parquet(f"{run_dir}/trades")
             active.write.mode("overwrite").partitionBy("year_month").parquet(f"{run_dir}/active")
+            statuses = self._statuses(run_dir, pending["from_month"], doc)
+            statuses.write.mode("overwrite").partitionBy("year_month").parquet(f"{run_dir}/statuses")
             pending["staged"] = True
             self.progress.write({**doc, "pending": pending})
-        months = _months(self.spark.read.schema(ACTIVITY).parquet(f"{run_dir}/activity"))
+        months = _months(self.spark.read.schema(STATUSES).parquet(f"{run_dir}/statuses"))
         active_months = _months(self.spark.read.schema(ACTIVE).parquet(f"{run_dir}/active"))
         sources = dict(doc.get("activity_runs", {}))
         active_sources = dict(doc.get("active_runs", {}))
         processed = 0
-        for m in sorted(set(months) | set(active_months)):
+        # months that had rows before this run and have none now are taken out
+        for m in sorted({*months, *(m for m in {*sources, *active_sources} if m >= pending["from_month"])}):
             if m in pending["done"]:
                 continue
             if m in months:
-                sources[m] = run
-            else:
-                sources.pop(m, None)
-            if m in active_months:
-                active_sources[m] = run
+                self._write_month(run_dir, m)
+            for held, known in ((months, sources), (active_months, active_sources)):
+                known.pop(m, None)
+                if m in held:
+                    known[m] = run
             pending["done"].append(m)
-            self.progress.write({**doc, "activity_runs": sources, "active_runs": active_sources, "pending": pending})
+            doc = {**doc, "activity_runs": sources, "active_runs": active_sources}
+            self.progress.write({**doc, "pending": pending})
             processed += 1
             if stop_after is not None and processed >= stop_after:
                 raise Interrupted(f"stopped after {m}")
         self.progress.write({"watermark": target, "prints": prints, "activity_runs": sources, "active_runs": active_sources})
 
+    def _statuses(self, run_dir: str, from_month: str, doc: dict) -> DataFrame:
+        """Statuses from `from_month` on, by the run's active customers and those of earlier months."""
+        kept = {m: r for m, r in doc.get("active_runs", {}).items() if m < from_month}
+        active = self.spark.read.schema(ACTIVE).parquet(f"{run_dir}/active").unionByName(self._read_months(ACTIVE, "active", kept))
+        return lifecycle_detail(active).select("user_id", "year_month", "status").where(F.col("year_month") >= from_month)
+
+    def _write_month(self, run_dir: str, month: str) -> None:
+        """Compute and write the activity of one month from the run's trades and statuses."""
+        trades, statuses = (
+            self.spark.read.schema(schema).parquet(f"{run_dir}/{table}").where(F.col("year_month") == month)
+            for table, schema in (("trades", TRADES), ("statuses", STATUSES))
+        )
+        activity = customer_activity(attach_status(trades, statuses), statuses)
+        activity.drop("year_month").write.mode("overwrite").parquet(f"{run_dir}/activity/year_month={month}")
+
     def _run_dir(self, run: str) -> str:
         return f"{self.root}/runs/{run}"
 
@@ -300,13 +328,11 @@ class ActivityRefresh:
         return f"{year - (month == 1):04d}-{(month - 2) % 12 + 1:02d}"
 
     def _rebuild(self, tables: ExchangeTables, from_month: str, doc: dict):
-        """Activity rows and monthly active customers of every month from `from_month` on."""
-        active_runs = doc.get("active_runs", {})
-        stored = sorted(m for m in active_runs if m < from_month)
-        if not stored:
+        """Trades and monthly active customers of every month from `from_month` on."""
+        if not any(m < from_month for m in doc.get("active_runs", {})):
             a = ExchangeAnalytics(tables)
             return (
-                a.activity.where(F.col("year_month") >= from_month),
+                collapse_trades(a.priced).select(*TRADES.names).where(F.col("year_month") >= from_month),
                 a.active.where(F.col("year_month") >= from_month),
             )
         start = F.to_timestamp(F.lit(f"{from_month}-01 00:00:00+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
@@ -314,17 +340,11 @@ class ActivityRefresh:
         recent = ExchangeAnalytics(
             ExchangeTables(tables.accounts, tables.ledger.where(ts >= start), tables.trades, tables.rates)
         )
-        earlier = self._read_months(ACTIVE, "active", {m: active_runs[m] for m in stored})
-        active = recent.active.select("user_id", "year_month", "legs").unionByName(
-            earlier.select("user_id", "year_month", "legs")
-        )
-        statuses = lifecycle_detail(active).select("user_id", "year_month", "status")
         recent_trades = recent.legs.select("foreign_id").distinct()
         before = tables.ledger.where(ts < start).join(recent_trades, "foreign_id", "left_semi")
         straddling = trade_legs(tables.accounts, before, tables.trades).select("foreign_id").distinct()
-        facts = trade_facts(recent.priced.join(straddling, "foreign_id", "left_anti"), statuses)
-        activity = customer_activity(facts, statuses.where(F.col("year_month") >= from_month))
-        return activity, recent.active
+        trades = collapse_trades(recent.priced.join(straddling, "foreign_id", "left_anti"))
+        return trades.select(*TRADES.names), recent.active
 
     def _first_changed(self, ledger: DataFrame, watermark) -> str:
         ts = F.col("timestamp_at")

@@ -59,6 +59,30 @@ def test_refresh_with_arrivals_late_rows_and_stop(spark, sf_small, scratch):
     assert _same(refresh.table(), ExchangeAnalytics(tables).activity)
 
 
+def test_refresh_computes_finished_months_once(spark, sf_small, scratch, monkeypatch):
+    computed = []
+
+    def counted(name):
+        original = getattr(incremental.ActivityRefresh, name)
+
+        def call(self, first, month, *rest):
+            computed.append((name, month))
+            return original(self, first, month, *rest)
+
+        monkeypatch.setattr(incremental.ActivityRefresh, name, call)
+
+    counted("_rebuild")
+    counted("_write_month")
+    tables = load_exchange(spark, sf_small)
+    refresh = incremental.ActivityRefresh(spark, scratch)
+    with pytest.raises(incremental.Interrupted):
+        refresh.run(tables, stop_after=4)
+    assert len(computed) == 5 and refresh.table().select("year_month").distinct().count() == 4
+    refresh.run(tables)
+    assert computed == sorted(set(computed))
+    assert _same(refresh.table(), ExchangeAnalytics(tables).activity)
+
+
 def test_refresh_ignores_rows_without_posting_time(spark, sf_small, scratch):
     from datetime import datetime, timezone
 
