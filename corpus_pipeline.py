@@ -38,8 +38,8 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of a document its place in a training sequence."""
-    return packing.pack_documents(docs, tokenizer_definition())
+    """Give every piece of a document its place in a training sequence, in training order."""
+    return packing.pack_in_order(docs, tokenizer_definition())
 
 
 STAGES = [

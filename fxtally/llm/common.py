@@ -1,7 +1,8 @@
-"""Helpers that several operators share: running sums per group and connected components."""
+"""Helpers that several operators share: running sums, row order and connected components."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,34 @@ def running_sum(df: DataFrame, group: str, order: Column, value: Column, name: s
     )
 
 
+def ordered_sum(df: DataFrame, part: str, order: Column, value: Column, name: str) -> DataFrame:
+    """Add `name`: the sum of `value` over the rows that come earlier in the table's order.
+
+    `part` grows with the order and bounds what one task sorts.  `df` is read
+    twice; pass a checkpointed or otherwise cheap one.
+    """
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(part).agg(F.sum(value).alias("_total"))
+    offsets = totals.select(part, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumn(name, F.coalesce(F.sum(value).over(inside), F.lit(0))).join(offsets, part).withColumn(name, F.col(name) + F.col("_offset")).drop("_offset")
+
+
+def stored_order(df: DataFrame) -> tuple[Column, Column]:
+    """Where each row stands in a table written in order: its file, by number, and its row there.
+
+    Reading deals files out by size, so the order of a table's rows is only
+    known from the files.  A table that was not read from files counts as it
+    stands, partition by partition.
+    """
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        return F.lpad(F.spark_partition_id().cast("string"), 10, "0"), F.monotonically_increasing_id()
+    name = F.col("_metadata.file_name")
+    return F.concat(F.lpad(F.regexp_extract(name, r"^part-(\d+)", 1), 10, "0"), name), F.col("_metadata.row_index")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Label connected nodes: links (a, b) in, one row (node, component) per linked node out.
 

@@ -6,6 +6,9 @@ room under every capacity and suits them best.  All pieces of one length are
 alike, so sequences are chosen for counts of lengths, at most as many numbers
 as a sequence has tokens, and Spark then deals the pieces out to the places
 chosen.  The work on Spark's driver depends on the sequence length alone.
+
+Documents in training order are packed stretch by stretch instead, so that
+the sequences keep that order.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxtally.llm.common import running_sum
+from fxtally.llm.common import ordered_sum, running_sum, stored_order
 from fxtally.llm.token_ids import word_ids
 
 
@@ -54,12 +57,10 @@ def best_fit(counts: np.ndarray, capacity: Capacity = Capacity(), weights: tuple
     room = np.empty((0, 3))
     ids, many = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     runs, opened = [], 0
-    for length in range(len(counts) - 1, 0, -1):
+    for length in (np.flatnonzero(counts[1:]) + 1)[::-1].tolist():
         need = np.array([length, 1, length * length], dtype=np.float64)
         if (need > full).any():
-            if counts[length]:
-                raise ValueError(f"a piece of {length} tokens exceeds the capacity of an empty sequence")
-            continue
+            raise ValueError(f"a piece of {length} tokens exceeds the capacity of an empty sequence")
         done, total = 0, int(counts[length])
         while done < total:
             fits = np.flatnonzero((room >= need).all(axis=1))
@@ -87,12 +88,13 @@ def best_fit(counts: np.ndarray, capacity: Capacity = Capacity(), weights: tuple
     return runs
 
 
-def token_pieces(docs: DataFrame, definition: str, end_id: int = 1, longest: int = 4096, keep_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, definition: str, end_id: int = 1, longest: int = 4096, keep_ids: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Tokenise documents, end each with `end_id` and cut the longer ones.
 
     A null text counts as empty and gives the end token alone.  Only documents
     above `longest` tokens are cut; all their pieces but the last are full.
-    Returns doc_id, piece, start, length, ids_crc32 and, if asked for, the ids.
+    Returns doc_id, piece, start, length, ids_crc32 and, if asked for, the ids
+    and the documents' columns named in `keep`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end = np.array([end_id], dtype="<u4").tobytes()
@@ -101,18 +103,19 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int = 1, longest: int
         ids_of = word_ids(shared.value).__getitem__
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text, *kept in zip(batch["doc_id"], batch["text"], *[batch[k] for k in keep]):
                 ids = b"".join(map(ids_of, text.encode().split())) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * longest)):
                     part = ids[at : at + 4 * longest]
-                    row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
+                    row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), *kept)
                     rows.append((*row, np.frombuffer(part, "<u4").astype("int32")) if keep_ids else row)
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": batch["doc_id"].dtype})
 
     kind = docs.select("doc_id").dtypes[0][1]
-    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, schema)
+    others = "".join(f", {name} {of}" for name, of in docs.select(*keep).dtypes)
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long{others}" + ", ids array<int>" * keep_ids
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *keep, *["ids"] * keep_ids]
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *keep).mapInPandas(cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: Capacity = Capacity(), **options) -> DataFrame:
@@ -138,3 +141,53 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), **options) -> DataF
 def pack_documents(docs: DataFrame, definition: str, capacity: Capacity = Capacity(), keep_ids: bool = False) -> DataFrame:
     """Tokenise and pack documents: one row per piece with its sequence and offset."""
     return pack(token_pieces(docs, definition, longest=capacity.tokens, keep_ids=keep_ids).checkpoint(), capacity)
+
+
+def pack_stretch(length: np.ndarray, capacity: Capacity = Capacity(), **options) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of each piece of a stretch, given their lengths in training order.
+
+    Sequences are numbered by the mean place of their pieces in that order.
+    """
+    sequence, offset = np.empty(len(length), dtype=np.int64), np.empty(len(length), dtype=np.int64)
+    order = np.argsort(length, kind="stable")
+    counts = np.bincount(length, minlength=capacity.tokens + 1)
+    begins = np.cumsum(counts) - counts
+    for run in best_fit(counts, capacity, **options):
+        nth = np.arange(run.last - run.first)
+        at = order[begins[run.length] + run.first + nth]
+        sequence[at], offset[at] = run.sequence_id + nth // run.each, run.place + nth % run.each * run.length
+    middle = np.bincount(sequence, weights=np.arange(len(length))) / np.bincount(sequence)
+    number = np.empty(len(middle), dtype=np.int64)
+    number[np.argsort(middle, kind="stable")] = np.arange(len(middle))
+    return number[sequence], offset
+
+
+def pack_in_order(docs: DataFrame, definition: str, capacity: Capacity = Capacity(), stretch: int = 64, least: int = 8, **options) -> DataFrame:
+    """Tokenise and pack documents that are in training order, so that sequences keep it.
+
+    The order is that of the rows as stored.  It is cut into stretches of
+    `stretch` sequences' tokens, or `least` equal ones if the table is small;
+    each is packed by itself, and sequences are numbered from the first
+    stretch on.  A document thus moves by one stretch at most, and the copies
+    of a document, which the mix spreads over the training, stay apart.
+    """
+    file, row = stored_order(docs)
+    placed = docs.select("doc_id", "text", file.alias("_file"), row.alias("_row"))
+    pieces = token_pieces(placed, definition, longest=capacity.tokens, keep=("_file", "_row")).checkpoint()
+    names = [c for c in pieces.columns if c not in ("_file", "_row")]
+    total = pieces.agg(F.sum("length")).first()[0] or 0
+    reach = max(1, min(stretch * capacity.tokens, -(-total // least)))
+    parts = pieces.withColumn("_part", F.struct("_file", F.shiftright("_row", 12).alias("block")))
+    ranked = ordered_sum(parts, "_part", F.struct("_row", "piece"), F.col("length"), "_before")
+
+    def place(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["_before"])
+        group["sequence_id"], group["offset"] = pack_stretch(group["length"].to_numpy(), capacity, **options)
+        return group.drop(columns="_before")
+
+    kinds = ", ".join(f"{name} {kind}" for name, kind in pieces.select(*names).dtypes)
+    stretches = ranked.select(*names, "_before", F.floor(F.col("_before") / reach).alias("_stretch")).groupBy("_stretch")
+    packed = stretches.applyInPandas(place, f"{kinds}, _stretch long, sequence_id long, offset long").checkpoint()
+    sizes = packed.groupBy("_stretch").agg((F.max("sequence_id") + 1).alias("_n")).withColumn("_part", F.shiftright("_stretch", 12))
+    firsts = ordered_sum(sizes, "_part", F.col("_stretch"), F.col("_n"), "_first").select("_stretch", "_first")
+    return packed.join(firsts, "_stretch").select(*names, (F.col("_first") + F.col("sequence_id")).alias("sequence_id"), "offset")

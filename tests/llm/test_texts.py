@@ -138,6 +138,32 @@ def test_best_fit_respects_every_capacity(score):
         assert len(pieces) <= 7 and sum(n for _, n in pieces) <= 100 and sum(n * n for _, n in pieces) <= 6000
 
 
+def test_sequences_keep_the_training_order(spark, definition, scratch):
+    # Made up for the test: two sources whose shares change in opposite directions.
+    rows = [(i, f"{PROSE * (1 + i % 7)} w{i}", "ab"[i % 2]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix(docs, weights=(3.0, 1.0), trends=((1.8, 0.2), (0.2, 1.8)))
+    want = [r.doc_id for r in mixed.collect()]
+    mixed.write.parquet(scratch)
+    capacity = packing.Capacity(512, 512, 512 * 512)
+    packed = packing.pack_in_order(spark.read.parquet(scratch), definition, capacity, stretch=4).collect()
+    sequences = collections.defaultdict(list)
+    for r in packed:
+        sequences[r.sequence_id].append(r)
+    assert sorted(r.doc_id for r in packed) == sorted(want) and sorted(sequences) == list(range(len(sequences)))
+    for own in sequences.values():
+        own.sort(key=lambda r: r.offset)
+        assert [r.offset for r in own] == np.cumsum([0, *[r.length for r in own[:-1]]]).tolist()
+        assert sum(r.length for r in own) <= 512 and len({r.doc_id for r in own}) == len(own)
+    got = [r.doc_id for i in range(len(sequences)) for r in sequences[i]]
+    share = lambda ids: np.mean([i % 2 for i in ids])
+    for k in range(0, len(want), len(want) // 5):
+        part = slice(k, k + len(want) // 5)
+        assert share(got[part]) == pytest.approx(share(want[part]), abs=0.12)
+    assert share(got[-100:]) > share(got[:100]) + 0.3
+    assert packing.pack_in_order(docs.limit(0), definition).count() == 0
+
+
 def test_near_copies_equal_brute_force(spark, docs):
     # Made up for the test: chains of texts that each differ a little from the one before.
     draw = np.random.default_rng(1)
