@@ -54,7 +54,7 @@ def progress(share: Column, first: Column, last: Column) -> Column:
     return 2 * mean * share / (first + F.sqrt(first * first + 2 * (last - first) * mean * share))
 
 
-def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, trends: tuple[tuple[float, float], ...] = TRENDS, passes: int = 3) -> DataFrame:
+def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, trends: tuple[tuple[float, float], ...] = TRENDS, passes: int = 3, key: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Decide how often and when each document is trained on.
 
     A document's size is its number of words; a null text has none, and a null
@@ -62,19 +62,20 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, trends: t
     source_size, target (words wanted of its source) and positions: one
     number from 0 to 1 for each time the document is taken, none if it isn't.
     The words taken from a source miss its target by less than one document.
+    The columns in `key` tell rows apart and stand in the place of doc_id.
     """
-    key = F.when(F.col("source").isNull(), "t").otherwise(F.concat(F.lit("s"), "source"))
-    sized = docs.select("doc_id", key.alias("key"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
+    source = F.when(F.col("source").isNull(), "t").otherwise(F.concat(F.lit("s"), "source"))
+    sized = docs.select(*key, source.alias("key"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
     targets = source_targets(sized.groupBy("key").agg(F.sum("size").alias("source_size")), weights, passes)
     first, last = (F.element_at(F.array(*[F.lit(float(t[i])) for t in trends]), F.col("_place") + 1) for i in (0, 1))
-    placed = running_sum(sized, "key", F.col("doc_id"), F.col("size"), "_before").join(targets, "key")
+    placed = running_sum(sized, "key", F.struct(*key), F.col("size"), "_before").join(targets, "key")
     middle = F.col("_before") + F.col("size") / 2
     times = F.when(F.col("size") > 0, F.greatest(F.ceil((F.col("target") - middle) / F.col("source_size")), F.lit(0))).otherwise(0).cast("int")
     copies = F.when(F.col("_times") > 0, F.sequence(F.lit(0), F.col("_times") - 1)).otherwise(F.array().cast("array<int>"))
     return (
         placed.withColumns({"_times": times, "_middle": middle, "_first": first, "_last": last})
         .withColumn("positions", F.transform(copies, lambda n: progress((n * F.col("source_size") + F.col("_middle")) / F.col("target"), F.col("_first"), F.col("_last"))))
-        .select("doc_id", "size", "source_size", "target", "positions")
+        .select(*key, "size", "source_size", "target", "positions")
     )
 
 
@@ -82,8 +83,11 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     """The documents in training order, each as often as `mixing_plan` takes it.
 
     Columns are those of `docs`; ties in position keep a fixed order.  Rows
-    without a doc_id are left out, and rows that share one are each taken as
-    often as all of them together.
+    without a doc_id are left out.  Rows that share one are told apart by a
+    hash of all their columns; equal rows are each taken as often as planned.
     """
-    plan = mixing_plan(docs, **options).select("doc_id", F.explode("positions").alias("_position"))
-    return docs.join(plan, "doc_id").orderBy("_position", "doc_id").select(*docs.columns)
+    values = [x for name in docs.columns for x in (F.col(name), F.col(name).isNull())]
+    keyed = docs.withColumn("_row", F.xxhash64(*values))
+    plan = mixing_plan(keyed, key=("doc_id", "_row"), **options).select("doc_id", "_row", F.explode("positions").alias("_position"))
+    # equal rows are alike, so one of them stands for all in the join
+    return keyed.dropDuplicates(["doc_id", "_row"]).join(plan, ["doc_id", "_row"]).orderBy("_position", "doc_id", "_row").select(*docs.columns)

@@ -192,7 +192,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, rows: int =
 def keep_first(docs: DataFrame, **options) -> DataFrame:
     """Of each group of near copies only the document with the smallest doc_id.
 
-    Rows that share that doc_id all stay; rows without a doc_id go.
+    Of rows that share that doc_id and the text one stays; rows that share a
+    doc_id but not the text all stay, and rows without a doc_id go.
     """
     kept = near_copies(docs, **options).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)

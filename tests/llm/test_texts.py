@@ -164,6 +164,23 @@ def test_sequences_keep_the_training_order(spark, definition, scratch):
     assert packing.pack_in_order(docs.limit(0), definition).count() == 0
 
 
+def test_repeated_rows_are_one_document(spark):
+    # Made up for the test: one document delivered six times, and another text under its id.
+    rows = [(1, PROSE, "a")] * 6 + [(1, "some other words", "a")] + [(i, f"w{i} x{i} y{i} z{i}", "a") for i in range(2, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    kept = near_copies.keep_first(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted({(i, t) for i, t, _ in rows})
+
+
+def test_mix_takes_repeated_rows_as_planned(spark):
+    # Made up for the test: many equal rows, and rows that share only their id.
+    rows = [(1, "one two three", "a")] * 20 + [(2, f"w{i} b c", "b") for i in range(20)] + [(i, "x y z", "a") for i in range(3, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = collections.Counter(r.text for r in mixing.mix(docs).collect())
+    assert sum(taken.values()) == sum(len(r.positions) for r in mixing.mixing_plan(docs).collect())
+    assert taken["one two three"] <= 3 * 20 and all(taken[f"w{i} b c"] <= 3 for i in range(20))
+
+
 def test_near_copies_equal_brute_force(spark, docs):
     # Made up for the test: chains of texts that each differ a little from the one before.
     draw = np.random.default_rng(1)
