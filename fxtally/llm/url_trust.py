@@ -1,8 +1,9 @@
 """Filter URLs by rules and by trust that spreads over links between hosts.
 
-Trust flows from hosts that a rule allows as a whole along their links;
-distrust flows from hosts that a rule blocks as a whole back along the links
-that lead to them.  Both are personalised PageRanks.
+Trust flows from hosts along their links, in proportion to the share of their
+pages that rules allow; distrust flows back along the links that lead to a
+host, in proportion to the share that rules block.  Both are personalised
+PageRanks.
 """
 
 from __future__ import annotations
@@ -69,24 +70,31 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], most_distrust: floa
     """Give every page a verdict: its longest fitting rule's, else its host's.
 
     A host is blocked if distrust makes up more than `most_distrust` of the
-    trust and distrust that reach it; one that neither reaches is allowed.
-    A rule for part of a host says nothing about the rest of it, so only rules
-    with the path / make seeds.  Returns page_id, host, path, rule, verdict.
+    trust and distrust that its links bring; one that neither reaches is
+    allowed.  Rules for some of a host's pages say nothing about its others, so
+    what a host seeds itself doesn't count for it.  A host without pages is
+    seeded by the rule for all of it, if any.  Returns page_id, host, path,
+    rule, verdict.
     """
     host, path = url_parts(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
     links = host_links(pages).checkpoint()
-    hosts = rows.select("host").union(links.select("target")).where("host <> ''").distinct()
-    whole = hosts.select("host", ruling(rules, F.col("host"), F.lit("/")).alias("r")).where(F.col("r.rule").endswith("/") & ~F.col("r.rule").rlike("/.*/")).checkpoint()
+    is_ = lambda verdict: F.coalesce(F.col("r.verdict") == verdict, F.lit(False)).cast("double")
+    crawled = rows.where("host <> ''").withColumn("r", ruling(rules, F.col("host"), F.col("path")))
+    crawled = crawled.groupBy("host").agg(F.avg(is_("allow")).alias("allow"), F.avg(is_("block")).alias("block"))
+    others = links.select(F.col("target").alias("host")).distinct().join(crawled, "host", "left_anti").withColumn("r", ruling(rules, F.col("host"), F.lit("/")))
+    shares = crawled.union(others.select("host", is_("allow"), is_("block"))).checkpoint()
     backward = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
     into = backward.groupBy("source").agg(F.sum("share").alias("all"))
     backward = backward.join(into, "source").select("source", "target", (F.col("share") / F.col("all")).alias("share"))
+    totals = shares.agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")).first()
     reached = []
     for verdict, ways in (("allow", links), ("block", backward)):
-        seeds = whole.where(F.col("r.verdict") == verdict).select("host")
-        count = seeds.count()
-        if count:
-            reached.append(spread(seeds.withColumn("score", F.lit(1.0 / count)), ways).withColumn("verdict", F.lit(verdict)))
+        if total := totals[verdict]:
+            seeds = shares.where(F.col(verdict) > 0).select("host", (F.col(verdict) / total).alias("score"))
+            brought = spread(seeds, ways).join(ways, F.col("host") == F.col("source"))
+            # back in pages' shares, so that trust and distrust compare
+            reached.append(brought.select(F.col("target").alias("host"), (F.col("score") * F.col("share") * total).alias("score"), F.lit(verdict).alias("verdict")))
     ruled = rows.withColumn("r", ruling(rules, F.col("host"), F.col("path")))
     if reached:
         scores = reached[0] if len(reached) == 1 else reached[0].union(reached[1])

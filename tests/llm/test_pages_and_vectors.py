@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fxtally.llm import main_text, neighbours, quality_model, url_trust
+from fxtally.llm import main_text, neighbours, quality_model, queries, url_trust
 from fxtally.llm.common import read
 
 
@@ -42,6 +42,16 @@ def test_trust_spreads_over_links(spark):
     }
 
 
+def test_rules_for_parts_of_hosts_spread_distrust(spark):
+    link = lambda to: f'<a href="https://{to}/">x</a>'
+    pages = [
+        (1, "http://shop.com/de/1", ""), (2, "http://shop.com/de/2", ""), (3, "http://shop.com/about", ""), (4, "http://feeder.net/", link("shop.com")),
+        (5, "http://fine.org/", link("friend.net")), (6, "http://friend.net/", link("shop.com") + link("fine.org")), (7, "http://lone.net/", ""),
+    ]
+    found = url_trust.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), queries.URL_RULES).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "allow", 4: "block", 5: "allow", 6: "allow", 7: "allow"}
+
+
 def test_pair_terms_equal_all_pairs():
     draw = np.random.default_rng(2)
     machine = quality_model.FactorisationMachine(0.3, draw.normal(size=20), draw.normal(size=(20, 3)))
