@@ -1,9 +1,9 @@
 """Extract the main text of web pages after removing what a site repeats.
 
 Every element's subtree is hashed with all its tags and text.  Subtrees that
-recur on many pages of a host are that site's template and are deleted;
-menus, adverts, forms and the like are also told by their tags and names.
-Paragraphs of an article stay, however often other pages repeat them.
+recur on a large share of a host's distinct pages are that site's template and
+are deleted; menus, adverts, forms and the like are also told by their tags and
+names.  Paragraphs of an article stay, however often other pages repeat them.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ _CLUTTER = frozenset(
     header menu modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored widget""".split()
 )
 _MAIN = frozenset(("article", "main"))
+#: These hold a page's whole text and are never template themselves.
+_WHOLE = _MAIN | {"html", "body"}
 
 
 def _clutter(attributes: str) -> bool:
@@ -39,40 +41,42 @@ def _clutter(attributes: str) -> bool:
 
 
 def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, list[int]]:
-    """The main text of a page and the hashes of its subtrees outside the article.
+    """The main text of a page and the hashes of its subtrees that may be template.
 
     Blocks follow page order, joined by line breaks.  A subtree whose hash is
-    in `template` is deleted.  An end tag without its start is passed over,
+    in `template` is deleted; subtrees inside an article or main element have no
+    hash.  An end tag without its start is passed over,
     and a new block ends an open paragraph.  If the page has an article or
     main element with text, only that is kept.
     """
     blocks: list[tuple[bool, str]] = []
-    open_: list[tuple[str, bool, bool, int, list[str]]] = []  # tag, dropped, in the article, first block, content
+    open_: list[tuple[str, bool, bool, int, int, list[str]]] = []  # tag, dropped, in the article, first block, first of run, content
     run: list[str] = []
     hashes: list[int] = []
-    dropped = inside = False
+    dropped = inside = article = False
 
     def flush() -> None:
+        nonlocal article
         text = " ".join("".join(run).split())
         if text:
             blocks.append((inside, text))
+            article = article or inside
         run.clear()
 
     def close() -> None:
         nonlocal dropped, inside
-        tag, _, _, first, content = open_.pop()
+        tag, _, _, first, start, content = open_.pop()
         if tag not in _INLINE:
             flush()
-        if not inside or tag in _MAIN:
-            mark = int.from_bytes(blake2b("\0".join((tag, *content)).encode(), digest_size=8).digest(), "little", signed=True)
-            if open_:
-                open_[-1][4].append(str(mark))
-            if not inside:
-                hashes.append(mark)
-                if mark in template:
-                    if tag in _INLINE:
-                        run.clear()
-                    blocks[first:] = [b for b in blocks[first:] if b[0]]
+        mark = int.from_bytes(blake2b("\0".join((tag, *content)).encode(), digest_size=8).digest(), "little", signed=True) & ~1 | inside
+        if open_:
+            open_[-1][5].append(str(mark))
+        if tag not in _WHOLE and not inside:
+            hashes.append(mark)
+            if mark in template:
+                if tag in _INLINE:
+                    del run[start if len(blocks) == first else 0 :]
+                blocks[first:] = [b for b in blocks[first:] if b[0] and not inside]
         dropped, inside = (open_[-1][1], open_[-1][2]) if open_ else (False, False)
 
     def say(text: str) -> None:
@@ -80,8 +84,8 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
             text = unescape(text)
             if not dropped:
                 run.append(text)
-            if open_ and not inside and not text.isspace():
-                open_[-1][4].append(" ".join(text.split()))
+            if open_ and not text.isspace():
+                open_[-1][5].append(" ".join(text.split()))
 
     at = 0
     while found := _TAG.search(html, at):
@@ -119,29 +123,30 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
                 dropped, inside = dropped and inside, True
             else:
                 dropped = dropped or tag in _DROPPED or clutter or tag == "header" and not inside
-            open_.append((tag, dropped, inside, len(blocks), []))
+            open_.append((tag, dropped, inside, len(blocks), len(run), []))
     say(html[at:])
     while open_:
         close()
     flush()
-    article = any(b[0] for b in blocks)
     return "\n".join(text for main, text in blocks if main or not article), hashes
 
 
-def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float = 0.01) -> DataFrame:
+def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float = 0.3) -> DataFrame:
     """Per host the subtrees found on many of its pages: host and template hashes.
 
-    A subtree counts once a page.  It belongs to the template from
-    `least_pages` pages and `least_share` of the host's pages on, so a host's
-    list is bounded by the elements of a page over that share.
+    A subtree counts once a page, and equal pages count as one.  It belongs to
+    the template from `least_pages` pages and `least_share` of the host's pages
+    on, so a host's list is bounded by the
+    elements of a page over that share.
     """
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [sorted({0, *read_page(h)[1]}) for h in batch["html"]]  # 0 counts the pages themselves
-            yield pd.DataFrame({"host": batch["host"], "marks": found})
+            yield pd.DataFrame({"host": batch["host"], "page": batch["page"], "marks": found})
 
-    marks = pages.select("host", "html").mapInPandas(hashed, "host string, marks array<long>")
+    marks = pages.select("host", F.md5("html").alias("page"), "html").mapInPandas(hashed, "host string, page string, marks array<long>")
+    marks = marks.dropDuplicates(["host", "page"])
     counts = marks.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("n"))
     often = counts.where(F.col("n") >= least_pages)
     total = often.where("mark = 0").select("host", F.col("n").alias("pages"))

@@ -27,6 +27,19 @@ def test_recurring_subtrees_go(spark):
     assert (found[8].text, found[8].n_chars, found[9].text) == ("", 0, "Site motto\nStory")
 
 
+def test_only_what_most_distinct_pages_repeat_goes(spark):
+    # Made up for the test: a passage that some share, and copies of a page.
+    shared = lambda i: "<p>A shared passage</p>" if i < 5 else ""
+    pages = [(i, f"http://a.org/{i}", f"<article><p>Story <b>so</b> {i}</p>{shared(i)}</article>") for i in range(12)]
+    pages += [(20 + i, f"http://b.org/{i}", "<html><body><p>The same page</p></body></html>") for i in range(6)]
+    pages += [(30 + i, f"http://c.org/{i}", f"<div>Story {i}</div>{shared(i)}") for i in range(20)]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    passage = lambda i: "\nA shared passage" if i < 5 else ""
+    assert [found[i] for i in range(12)] == [f"Story so {i}{passage(i)}" for i in range(12)]
+    assert {found[20 + i] for i in range(6)} == {"The same page"}
+    assert [found[30 + i] for i in range(20)] == [f"Story {i}{passage(i)}" for i in range(20)]
+
+
 def test_trust_spreads_over_links(spark):
     rules = (url_trust.UrlRule("allow", "good.org", "/"), url_trust.UrlRule("block", "bad.org", "/"), url_trust.UrlRule("block", "good.org", "/ads"))
     link = lambda to: f'<a href="https://{to}/">x</a>'
