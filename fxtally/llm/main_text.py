@@ -3,7 +3,7 @@
 Every element's subtree is hashed with all its tags and text.  Subtrees that
 recur on a large share of a host's distinct pages are that site's template and
 are deleted; menus, adverts, forms and the like are also told by their tags and
-names.  Paragraphs of an article stay, however often other pages repeat them.
+names.  Inside an article the share must be larger, so shared passages stay.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
     """The main text of a page and the hashes of its subtrees that may be template.
 
     Blocks follow page order, joined by line breaks.  A subtree whose hash is
-    in `template` is deleted; subtrees inside an article or main element have no
-    hash.  An end tag without its start is passed over,
+    in `template` is deleted; hashes are odd inside an article or main element
+    and even outside, and words marked up in an article's sentences have none.  An end tag without its start is passed over,
     and a new block ends an open paragraph.  If the page has an article or
     main element with text, only that is kept.
     """
@@ -71,7 +71,7 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
         mark = int.from_bytes(blake2b("\0".join((tag, *content)).encode(), digest_size=8).digest(), "little", signed=True) & ~1 | inside
         if open_:
             open_[-1][5].append(str(mark))
-        if tag not in _WHOLE and not inside:
+        if tag not in _WHOLE and not (inside and tag in _INLINE):
             hashes.append(mark)
             if mark in template:
                 if tag in _INLINE:
@@ -131,12 +131,12 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
     return "\n".join(text for main, text in blocks if main or not article), hashes
 
 
-def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float = 0.3) -> DataFrame:
+def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float = 0.3, article_share: float = 0.6) -> DataFrame:
     """Per host the subtrees found on many of its pages: host and template hashes.
 
     A subtree counts once a page, and equal pages count as one.  It belongs to
     the template from `least_pages` pages and `least_share` of the host's pages
-    on, so a host's list is bounded by the
+    on, `article_share` inside an article, so a host's list is bounded by the
     elements of a page over that share.
     """
 
@@ -150,7 +150,8 @@ def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float =
     counts = marks.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("n"))
     often = counts.where(F.col("n") >= least_pages)
     total = often.where("mark = 0").select("host", F.col("n").alias("pages"))
-    return often.where("mark <> 0").join(total, "host").where(F.col("n") >= F.col("pages") * least_share).groupBy("host").agg(F.collect_list("mark").alias("template"))
+    share = F.when(F.col("mark").bitwiseAND(1) == 1, article_share).otherwise(least_share)
+    return often.where("mark <> 0").join(total, "host").where(F.col("n") >= F.col("pages") * share).groupBy("host").agg(F.collect_list("mark").alias("template"))
 
 
 @lru_cache(maxsize=64)

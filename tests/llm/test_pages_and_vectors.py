@@ -28,9 +28,9 @@ def test_recurring_subtrees_go(spark):
 
 
 def test_only_what_most_distinct_pages_repeat_goes(spark):
-    # Made up for the test: a passage that some share, and copies of a page.
+    # Made up for the test: boilerplate inside articles, a passage that some share, and copies of a page.
     shared = lambda i: "<p>A shared passage</p>" if i < 5 else ""
-    pages = [(i, f"http://a.org/{i}", f"<article><p>Story <b>so</b> {i}</p>{shared(i)}</article>") for i in range(12)]
+    pages = [(i, f"http://a.org/{i}", f"<article><p>Story <b>so</b> {i}</p>{shared(i)}<div>Subscribe now</div></article>") for i in range(12)]
     pages += [(20 + i, f"http://b.org/{i}", "<html><body><p>The same page</p></body></html>") for i in range(6)]
     pages += [(30 + i, f"http://c.org/{i}", f"<div>Story {i}</div>{shared(i)}") for i in range(20)]
     found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
