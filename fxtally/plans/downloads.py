@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxtally.functions import export_time_text, sum0
@@ -99,14 +99,12 @@ def write_tables(a: ExchangeAnalytics, out_dir: str) -> tuple[DataFrame, DataFra
 
 
 def write_reports(spark: SparkSession, facts: DataFrame, activity: DataFrame, out_dir: str, sel: Selection) -> DataFrame:
-    """Write every download for `sel`, counting its rows as they are written."""
+    """Write every download for `sel`; return (download, rows, path) per download."""
     counted = []
     for name, df in downloads(facts, activity, sel).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        seen = Observation()
-        rows = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        rows.write.mode("overwrite").option("header", True).options(**CSV_TEXT).csv(path)
-        counted.append((name, seen.get["rows"], path))
+        df.write.mode("overwrite").option("header", True).options(**CSV_TEXT).csv(path)
+        counted.append((name, df.count(), path))
     return spark.createDataFrame(counted, "download string, rows long, path string")
 
 

@@ -4,7 +4,8 @@ Every job reads the Parquet tables under ``base_path`` and returns a DataFrame
 of its report.  Most are lazy, and the caller decides where they are written.
 The tables that other work builds on (legs, trade facts, activity, ingested
 and merged ledger) are written by their job, below the job's own folder unless
-the caller names one; a rerun replaces them.
+the caller names one.  Each run has a folder of its own there (see
+``plans.runs``), so results of earlier runs stay readable.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from fxtally.operators import (
 )
 from fxtally.plans import downloads, export, incremental, selection
 from fxtally.plans.analytics import ExchangeAnalytics
+from fxtally.plans.runs import new_run, write_run
 from fxtally.sources import ledger_files
 from fxtally.sources.csv import load_exchange_csv
 from fxtally.sources.tables import ExchangeTables, load_exchange, read_table
@@ -39,8 +41,8 @@ def _a(spark: SparkSession, base_path: str) -> ExchangeAnalytics:
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as the table at `path`, replacing an earlier one, and return the table."""
-    df.write.mode("overwrite").parquet(path)
+    """Write `df` as a new table at `path` and return the table."""
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -53,12 +55,12 @@ def hourly_rates(spark: SparkSession, base_path: str) -> DataFrame:
 
 def priced_legs(spark: SparkSession, base_path: str, out_path: str | None = None) -> DataFrame:
     """Write the legs table and return it."""
-    return _written(_a(spark, base_path).priced_legs, out_path or job_folder(spark, "priced_legs", base_path))
+    return write_run(_a(spark, base_path).priced_legs, out_path or job_folder(spark, "priced_legs", base_path))
 
 
 def trade_facts(spark: SparkSession, base_path: str, out_path: str | None = None) -> DataFrame:
     """Write the table of trade facts and return it."""
-    return _written(_a(spark, base_path).facts, out_path or job_folder(spark, "trade_facts", base_path))
+    return write_run(_a(spark, base_path).facts, out_path or job_folder(spark, "trade_facts", base_path))
 
 
 def monthly_active_users(spark: SparkSession, base_path: str) -> DataFrame:
@@ -75,7 +77,7 @@ def lifecycle_status(spark: SparkSession, base_path: str) -> DataFrame:
 
 def customer_activity(spark: SparkSession, base_path: str, out_path: str | None = None) -> DataFrame:
     """Write the activity table and return it."""
-    return _written(_a(spark, base_path).activity, out_path or job_folder(spark, "customer_activity", base_path))
+    return write_run(_a(spark, base_path).activity, out_path or job_folder(spark, "customer_activity", base_path))
 
 
 def month_close_restatement(spark: SparkSession, base_path: str) -> DataFrame:
@@ -359,41 +361,37 @@ def activity_csv_export(spark: SparkSession, base_path: str) -> DataFrame:
 def ledger_csv_ingest(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Write the export files' records, their malformed lines and counts per file; return all lines."""
     parsed = ledger_files.parse_ledger_lines(read_table(spark, base_path, "ledger_files"))
-    return ledger_files.write_ingest(parsed, out_dir or job_folder(spark, "ledger_csv_ingest", base_path)).drop("line")
+    with new_run(spark, out_dir or job_folder(spark, "ledger_csv_ingest", base_path)) as folder:
+        return ledger_files.write_ingest(parsed, folder).drop("line")
 
 
 def ledger_upsert(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Write the merged ledger and, beside it, the records that contradict it; return the ledger."""
-    root = out_dir or job_folder(spark, "ledger_upsert", base_path)
     parsed = ledger_files.parse_ledger_lines(read_table(spark, base_path, "ledger_files"))
-    records = _written(ledger_files.valid_records(parsed), f"{root}/records")
     ledger = read_table(spark, base_path, "ledger_entries")
-    _written(merge.conflicting_replays(ledger, records), f"{root}/conflicts")
-    return _written(merge.ledger_upsert(ledger, records), f"{root}/ledger")
+    with new_run(spark, out_dir or job_folder(spark, "ledger_upsert", base_path)) as folder:
+        records = _written(ledger_files.valid_records(parsed), f"{folder}/records")
+        _written(merge.conflicting_replays(ledger, records), f"{folder}/conflicts")
+        return _written(merge.ledger_upsert(ledger, records), f"{folder}/ledger")
 
 
 def activity_from_csv(spark: SparkSession, folder: str, lines: DataFrame, out_dir: str) -> DataFrame:
     """Customer activity from the CSV files in `folder` and the ledger export `lines`.
 
-    Writes under `out_dir`: `activity`, the ingested export lines, and
-    `quarantine` with every malformed row and the counts per file.
+    Writes in the run's folder under `out_dir`: `activity`, the ingested export
+    lines, and `quarantine` with every malformed row and the counts per file.
     """
-    tables = load_exchange_csv(spark, folder, f"{out_dir}/quarantine")
-    parsed = ledger_files.write_ingest(ledger_files.parse_ledger_lines(lines), f"{out_dir}/exports")
-    merged = _written(merge.ledger_upsert(tables.ledger, ledger_files.valid_records(parsed)), f"{out_dir}/ledger")
-    activity = ExchangeAnalytics(ExchangeTables(tables.accounts, merged, tables.trades, tables.rates)).activity
-    return _written(activity, f"{out_dir}/activity")
+    with new_run(spark, out_dir) as run:
+        tables = load_exchange_csv(spark, folder, f"{run}/quarantine")
+        parsed = ledger_files.write_ingest(ledger_files.parse_ledger_lines(lines), f"{run}/exports")
+        merged = _written(merge.ledger_upsert(tables.ledger, ledger_files.valid_records(parsed)), f"{run}/ledger")
+        activity = ExchangeAnalytics(ExchangeTables(tables.accounts, merged, tables.trades, tables.rates)).activity
+        return _written(activity, f"{run}/activity")
 
 
 # Month-by-month jobs
 
 
-def _run_folder(spark: SparkSession, job: str, base_path: str) -> str:
-    import uuid
-
-    return job_folder(spark, job, base_path, uuid.uuid4().hex)
-
-
 def monthly_status_rollforward(spark: SparkSession, base_path: str, state_dir: str | None = None) -> DataFrame:
     """Statuses rolled forward month by month; a rerun resumes from the last finished month."""
     roll = incremental.StatusRollForward(spark, state_dir or job_folder(spark, "monthly_status_rollforward", base_path))
@@ -417,21 +415,17 @@ def churn_propensity(spark: SparkSession, base_path: str, model_dir: str | None
     The example table is written once to the model folder, so fitting,
     scoring and evaluation read it instead of recomputing the pipeline.
     """
-    folder = model_dir or _run_folder(spark, "churn_propensity", base_path)
     a = _a(spark, base_path)
-    propensity.churn_examples(a.lifecycle_detail, a.legs, a.facts).write.mode("overwrite").parquet(
-        f"{folder}/examples"
-    )
-    examples = spark.read.parquet(f"{folder}/examples")
-    scores, _ = propensity.train_and_score(examples, folder)
-    return scores
+    with new_run(spark, model_dir or job_folder(spark, "churn_propensity", base_path)) as folder:
+        examples = _written(propensity.churn_examples(a.lifecycle_detail, a.legs, a.facts), f"{folder}/examples")
+        return propensity.train_and_score(examples, folder)[0]
 
 
 def customer_groups(spark: SparkSession, base_path: str, model_dir: str | None = None) -> DataFrame:
     """Customers in four groups of like trading; saves the model in the model folder."""
-    folder = model_dir or job_folder(spark, "customer_groups", base_path)
-    measures = _written(grouping.customer_measures(_a(spark, base_path).facts), f"{folder}/measures")
-    return grouping.group_customers(measures, folder)
+    with new_run(spark, model_dir or job_folder(spark, "customer_groups", base_path)) as folder:
+        measures = _written(grouping.customer_measures(_a(spark, base_path).facts), f"{folder}/measures")
+        return grouping.group_customers(measures, folder)
 
 
 def dashboard_selection(
@@ -447,17 +441,17 @@ def dashboard_selection(
 
     Every report is also written as a CSV download for the selection.
     """
-    folder = out_dir or f"{job_folder(spark, 'dashboard_selection', base_path)}/downloads"
     a = _a(spark, base_path)
-    facts, activity = downloads.write_tables(a, folder)
-    chosen = selection.opening_selection(activity, year_month=month, market_pair=pair, status=status, user_id=customer)
-    downloads.write_reports(spark, facts, activity, folder, chosen)
-    return selection.selected_figures(facts, activity, chosen)
+    with new_run(spark, out_dir or job_folder(spark, "dashboard_selection", base_path)) as folder:
+        facts, activity = downloads.write_tables(a, folder)
+        chosen = selection.opening_selection(activity, year_month=month, market_pair=pair, status=status, user_id=customer)
+        downloads.write_reports(spark, facts, activity, folder, chosen)
+        return selection.selected_figures(facts, activity, chosen)
 
 
 def dashboard_downloads(
     spark: SparkSession, base_path: str, out_dir: str | None = None, selection: downloads.Selection | None = None
 ) -> DataFrame:
     """Every dashboard download for `selection`, or for the busiest one; returns (download, rows, path)."""
-    folder = out_dir or f"{job_folder(spark, 'dashboard_downloads', base_path)}/downloads"
-    return downloads.write_downloads(spark, _a(spark, base_path), folder, selection)
+    with new_run(spark, out_dir or job_folder(spark, "dashboard_downloads", base_path)) as folder:
+        return downloads.write_downloads(spark, _a(spark, base_path), folder, selection)

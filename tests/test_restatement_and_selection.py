@@ -11,6 +11,7 @@ from fxtally.operators import grouping, volumes
 from fxtally.operators.restatement import month_close_restatement
 from fxtally.plans import jobs
 from fxtally.plans.analytics import ExchangeAnalytics
+from fxtally.plans.runs import current_run
 from fxtally.sources.tables import ExchangeTables
 
 
@@ -65,5 +66,5 @@ def test_selection_picks_rows_of_whole_reports(spark, sf_small, scratch):
         assert figures["month_pairs", r.market_pair] == pytest.approx((r.usd_volume, r.usd_percentage))
     assert sum(v for (report, _), (v, _) in figures.items() if report == "day_trades") == a.facts.where("year_month = '2020-03'").count()
     assert [k[1] for k in figures if k[0] == "below_mean"] == ["Returning"]
-    times = [r[0] for r in spark.read.option("header", True).csv(f"{scratch}/customer_activity").select("timestamp_at").collect() if r[0] != "-"]
+    times = [r[0] for r in spark.read.option("header", True).csv(f"{current_run(spark, scratch)}/customer_activity").select("timestamp_at").collect() if r[0] != "-"]
     assert times == sorted(times)
