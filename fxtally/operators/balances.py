@@ -9,16 +9,28 @@ from fxtally.functions import month_key, shift_month
 from fxtally.functions.time import month_range
 
 
-def current_entries(ledger: DataFrame) -> DataFrame:
+def current_entries(ledger: DataFrame, *also: Column | str) -> DataFrame:
     """The latest delivery of each ledger entry, so corrections replace and redeliveries don't add.
 
     The row with the greatest created_at wins; ties go to the greatest
-    account_id, currency, amount and posting time, in that order.
+    account_id, currency, amount and posting time, then to the greatest of the
+    columns `also`, in that order.
     """
-    latest = F.max(F.struct("created_at", "account_id", "currency", "balance_delta", "timestamp_at"))
+    latest = F.max(F.struct("created_at", "account_id", "currency", "balance_delta", "timestamp_at", *also))
     return ledger.groupBy("id").agg(latest.alias("r")).select("id", "r.*")
 
 
+def usable_entries(entries: DataFrame) -> DataFrame:
+    """Entries with a currency, a posting time and an amount."""
+    delta = F.col("balance_delta")
+    return entries.where(F.col("currency").isNotNull() & F.col("timestamp_at").isNotNull() & delta.isNotNull() & ~F.isnan(delta))
+
+
+def account_customers(accounts: DataFrame) -> DataFrame:
+    """Every customer of an account once: (account_id, user_id)."""
+    return accounts.where("user_id is not null").select(F.col("id").alias("account_id"), "user_id").distinct()
+
+
 def every_month(rows: DataFrame, last: Column, *keys: str) -> DataFrame:
     """Repeat each monthly row until the month before the next row of its keys, or until `last`."""
     following = F.lead("year_month").over(Window.partitionBy(*keys).orderBy("year_month"))
@@ -35,13 +47,9 @@ def customer_month_balances(ledger: DataFrame, accounts: DataFrame, rates_by_hou
     counts for each of them.  Entries are summed per account and month before
     they meet the owners, so a busy account joins as one row a month.
     """
-    delta = F.col("balance_delta")
-    entries = current_entries(ledger).where(
-        F.col("currency").isNotNull() & F.col("timestamp_at").isNotNull() & delta.isNotNull() & ~F.isnan(delta)
-    )
-    monthly = entries.groupBy("account_id", "currency", month_key(F.col("timestamp_at")).alias("year_month")).agg(F.sum(delta).alias("change"))
-    owners = accounts.where("user_id is not null").select(F.col("id").alias("account_id"), "user_id").distinct()
-    changes = monthly.join(owners, "account_id").groupBy("user_id", "currency", "year_month").agg(F.sum("change").alias("change"))
+    entries = usable_entries(current_entries(ledger))
+    monthly = entries.groupBy("account_id", "currency", month_key(F.col("timestamp_at")).alias("year_month")).agg(F.sum("balance_delta").alias("change"))
+    changes = monthly.join(account_customers(accounts), "account_id").groupBy("user_id", "currency", "year_month").agg(F.sum("change").alias("change"))
     last = changes.select(F.max("year_month")).scalar()
     so_far = Window.partitionBy("user_id", "currency").orderBy("year_month").rowsBetween(Window.unboundedPreceding, 0)
     balances = every_month(changes.withColumn("balance", F.round(F.sum("change").over(so_far), 8)).drop("change"), last, "user_id", "currency")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxtally.functions import month_range, months_apart, ratio, shift_month, sum0
@@ -126,17 +126,52 @@ def churned_prior_volume(statuses: DataFrame, client_months: DataFrame) -> DataF
     )
 
 
-def new_client_first_pair(statuses: DataFrame, facts: DataFrame) -> DataFrame:
-    """The pair of each New customer's first owned trade that month (NULL for counterparties)."""
+def new_clients(statuses: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each New customer's month and the pair of their first owned trade in it (NULL for counterparties)."""
     first_trade = facts.groupBy("user_id", "year_month").agg(
         F.min(F.struct("timestamp_at", "market_pair")).alias("first")
     )
     new = statuses.where(F.col("status") == "New").select("user_id", "year_month")
-    return (
-        new.join(first_trade, ["user_id", "year_month"], "left")
-        .groupBy("year_month", F.col("first.market_pair").alias("first_pair"))
-        .agg(F.count(F.lit(1)).alias("new_customers"))
+    return new.join(first_trade, ["user_id", "year_month"], "left").select(
+        "user_id", "year_month", F.col("first.market_pair").alias("first_pair")
+    )
+
+
+def new_client_first_pair(statuses: DataFrame, facts: DataFrame) -> DataFrame:
+    """How many New customers traded each pair first, per month."""
+    return new_clients(statuses, facts).groupBy("year_month", "first_pair").agg(F.count(F.lit(1)).alias("new_customers"))
+
+
+def new_client_survival(statuses: DataFrame, facts: DataFrame) -> DataFrame:
+    """Survival curve of new customers by the pair they traded first (Kaplan-Meier).
+
+    Customers are followed from their New month to their first Churned row, or
+    to the window's last month without counting as lost.  One row per pair and
+    month since, as long as anyone of the pair is followed.
+    """
+    last = statuses.select(F.max("year_month")).scalar()
+    churned = statuses.where(F.col("status") == "Churned").groupBy("user_id").agg(F.min("year_month").alias("churn_month"))
+    followed = months_apart(F.coalesce("churn_month", last), F.col("year_month"))
+    ends = (
+        new_clients(statuses, facts)
+        .join(churned, "user_id", "left")
+        .groupBy("first_pair", followed.alias("months"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.count("churn_month").alias("churned"))
+    )
+    # one short array per pair: the months in which anyone stops being followed
+    pairs = ends.groupBy("first_pair").agg(F.max("months").alias("longest"), F.collect_list(F.struct("months", "customers", "churned")).alias("ends"))
+
+    def total(part: str, chosen) -> Column:
+        return F.aggregate(F.filter("ends", chosen), F.lit(0).cast("long"), lambda sum_, e: sum_ + e[part])
+
+    def month(k: Column) -> Column:
+        return F.struct(k.alias("months_since"), total("customers", lambda e: e["months"] >= k).alias("at_risk"), total("churned", lambda e: e["months"] == k).alias("churned"))
+
+    curve = pairs.where("longest > 0").select("first_pair", F.transform(F.sequence(F.lit(1), "longest"), month).alias("curve"))
+    kept = F.aggregate(
+        F.slice("curve", 1, F.col("months_since")), F.lit(1.0), lambda p, m: p * (1 - m["churned"].cast("double") / m["at_risk"].cast("double"))
     )
+    return curve.select("first_pair", "curve", F.inline("curve")).select("first_pair", "months_since", "at_risk", "churned", kept.alias("survival"))
 
 
 def reactivation_gaps(detail: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 -- DuckDB statement of the trading pipeline over views named accounts,
 -- ledger_entries, trades and rates.  Written with set logic rather than the
 -- window functions the Spark plan uses, so the two can check each other.
-WITH hourly AS (
+WITH RECURSIVE hourly AS (
     SELECT currency,
            epoch_us(reference_at) // 3600000000 AS hour_key,
            avg(average_price_per_usd) AS rate,
@@ -99,3 +99,14 @@ activity AS (
     FROM activity_rows
     GROUP BY timestamp_at, year_month, day, hour, user_id, status, market_pair, round(usd_volume, 9)
 )
+, trade_entries AS (
+    SELECT e.foreign_id, o.user_id, e.currency, e.balance_delta, e.timestamp_at,
+           coalesce(starts_with(e.description, 'Trading fee'), false) AS fee
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at DESC NULLS LAST, account_id DESC NULLS LAST,
+              currency DESC NULLS LAST, balance_delta DESC NULLS LAST, timestamp_at DESC NULLS LAST,
+              foreign_id DESC NULLS LAST, description DESC NULLS LAST) AS n
+          FROM ledger_entries) e
+    JOIN (SELECT DISTINCT account_id, user_id FROM owners) o ON o.account_id = e.account_id
+    WHERE n = 1 AND e.currency IS NOT NULL AND e.timestamp_at IS NOT NULL AND e.balance_delta IS NOT NULL
+      AND NOT isnan(e.balance_delta) AND e.foreign_id IN (SELECT foreign_id FROM legs)
+)

@@ -10,27 +10,40 @@ the caller names one.  Each run has a folder of its own there (see
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fxtally.config import job_folder
 from fxtally.operators import (
+    affinities,
     audits,
     balances,
+    circles,
     cohorts,
     comparison,
     distributions,
+    execution,
     grouping,
     lifecycle,
     merge,
+    periods,
     prices,
+    profit,
     propensity,
     restatement,
     revenue,
+    sessions,
+    sharing,
+    shifts,
     volumes,
 )
+from fxtally.operators.trade_entries import trade_entries
 from fxtally.plans import downloads, export, incremental, selection
 from fxtally.plans.analytics import ExchangeAnalytics
+from fxtally.plans.progress import Progress
 from fxtally.plans.runs import new_run, write_run
+from fxtally.plans.summaries import MonthlySummaries
 from fxtally.sources import ledger_files
 from fxtally.sources.csv import load_exchange_csv
 from fxtally.sources.tables import ExchangeTables, load_exchange, read_table
@@ -198,6 +211,39 @@ def customer_month_balances(spark: SparkSession, base_path: str) -> DataFrame:
     return balances.customer_month_balances(a.tables.ledger, a.tables.accounts, a.hourly_rates)
 
 
+# What single customers do
+
+
+def _trade_entries(a: ExchangeAnalytics) -> DataFrame:
+    return trade_entries(a.tables.ledger, a.tables.accounts, a.tables.trades)
+
+
+def trade_execution_cost(spark: SparkSession, base_path: str) -> DataFrame:
+    a = _a(spark, base_path)
+    return execution.trade_execution_cost(_trade_entries(a), a.tables.rates)
+
+
+def realised_profit(spark: SparkSession, base_path: str) -> DataFrame:
+    a = _a(spark, base_path)
+    return profit.realised_profit(_trade_entries(a), a.hourly_rates)
+
+
+def trading_circles(spark: SparkSession, base_path: str) -> DataFrame:
+    return circles.trading_circles(circles.currency_passes(_trade_entries(_a(spark, base_path))))
+
+
+def trading_sessions(spark: SparkSession, base_path: str) -> DataFrame:
+    return sessions.trading_sessions(_a(spark, base_path).priced)
+
+
+def pair_affinities(spark: SparkSession, base_path: str) -> DataFrame:
+    return affinities.pair_affinities(_a(spark, base_path).legs)
+
+
+def pair_volume_shifts(spark: SparkSession, base_path: str) -> DataFrame:
+    return shifts.pair_volume_shifts(_a(spark, base_path).pair_months)
+
+
 # Comparisons
 
 
@@ -277,6 +323,18 @@ def new_client_first_pair(spark: SparkSession, base_path: str) -> DataFrame:
     return cohorts.new_client_first_pair(a.statuses, a.facts)
 
 
+def new_client_survival(spark: SparkSession, base_path: str) -> DataFrame:
+    a = _a(spark, base_path)
+    return cohorts.new_client_survival(a.statuses, a.facts)
+
+
+def active_customers_any_period(spark: SparkSession, base_path: str, state_dir: str | None = None) -> DataFrame:
+    """Active customers of every period of months, from stored summaries; a rerun writes only changed months."""
+    stored = MonthlySummaries(spark, state_dir or job_folder(spark, "active_customers_any_period", base_path))
+    stored.refresh(periods.month_summaries(_a(spark, base_path).active))
+    return periods.active_customers_any_period(stored.table())
+
+
 def reactivation_gaps(spark: SparkSession, base_path: str) -> DataFrame:
     return cohorts.reactivation_gaps(_a(spark, base_path).lifecycle_detail)
 
@@ -352,6 +410,23 @@ def late_leg_audit(spark: SparkSession, base_path: str) -> DataFrame:
 # Export files and ledger merges
 
 
+def shareable_ledger(spark: SparkSession, base_path: str, out_dir: str | None = None, key_dir: str | None = None) -> DataFrame:
+    """Write copies of ledger and accounts that name no customer; return the ledger's.
+
+    The secret key that links old and new numbers lies in `key_dir`, by default
+    a folder of its own, and is made by the first run.  Keep it from those who
+    get the copies.  All runs with one key give a customer the same number.
+    The plan reads the key from its file, so that logs don't show it.
+    """
+    path = f"{(key_dir or job_folder(spark, 'sharing_key')).rstrip('/')}/key.json"
+    Progress(spark, path).write({"key": secrets.token_hex(32)}, replace=False)
+    key = spark.read.schema("key string").json(path).scalar()
+    tables = load_exchange(spark, base_path)
+    with new_run(spark, out_dir or job_folder(spark, "shareable_ledger", base_path)) as folder:
+        _written(sharing.shareable_accounts(tables.accounts, key), f"{folder}/accounts")
+        return _written(sharing.shareable_ledger(tables.ledger, key), f"{folder}/ledger_entries")
+
+
 def activity_csv_export(spark: SparkSession, base_path: str) -> DataFrame:
     """Write the activity download as one CSV file in the job folder; return its rows."""
     out_file = f"{job_folder(spark, 'activity_csv_export', base_path)}/customer_activity.csv"

@@ -34,7 +34,10 @@ class Progress:
             stream.close()
         return json.loads("\n".join(lines)) if lines else {}
 
-    def write(self, doc: dict) -> None:
+    def write(self, doc: dict, replace: bool = True) -> None:
+        """Put `doc` in place of the record; without `replace`, only if there is none yet."""
+        if not replace and self._fs.exists(self._path):
+            return
         parent = self._path.getParent()
         self._fs.mkdirs(parent)
         tmp = self._jvm.org.apache.hadoop.fs.Path(f"{parent.toString()}/.{self._path.getName()}.{uuid.uuid4().hex}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,8 @@ def spark_frame(df: DataFrame) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float) and math.isnan(v):

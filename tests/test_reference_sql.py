@@ -8,7 +8,7 @@ from fxtally.operators.reference_sql import reference_sql, report_names
 from fxtally.plans import jobs
 from oracle import compare
 
-APPROXIMATE = {"approx_active_by_pair"}
+APPROXIMATE = {"approx_active_by_pair", "active_customers_any_period"}
 EXACT = [n for n in report_names() if n not in APPROXIMATE]
 
 
