@@ -12,13 +12,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxtally.llm import main_text, mixing, near_copies, neighbours, packing, quality_model, quality_rules, sharding, token_counts, url_trust
+from fxtally.llm import main_text, mixing, near_copies, neighbours, packing, phrases, quality_model, quality_rules, sharding, token_counts, url_trust
 from fxtally.llm.common import read
 
 URL_RULES = (
     url_trust.UrlRule("allow", "org", "/"),
     url_trust.UrlRule("block", "example.org", "/es/"),
-    url_trust.UrlRule("allow", "example.org", "/en/1"),
+    url_trust.UrlRule("block", "example.org", "/en/1"),
     url_trust.UrlRule("allow", "com", "/fr/"),
     url_trust.UrlRule("block", "com", "/de/"),
 )
@@ -91,3 +91,8 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """What the quality rules measure in every document, and their verdict."""
     return quality_rules.judge(read(spark, folder, "documents"))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together best."""
+    return phrases.collocations(read(spark, folder, "documents"))
