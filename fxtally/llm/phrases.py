@@ -52,8 +52,8 @@ class CountTransducer(NamedTuple):
     def grams(self) -> np.ndarray:
         """The n-grams, as `build` takes them."""
         depth, rows = np.arange(LONGEST), np.arange(len(self.counts))
-        out = np.zeros((len(rows), LONGEST), dtype=np.int64)
-        out[(depth >= self.shared[:, None]) & (depth < self.length[:, None])] = self.labels.astype(np.int64) + 1
+        out = np.zeros((len(rows), LONGEST), dtype=np.int32)
+        out[(depth >= self.shared[:, None]) & (depth < self.length[:, None])] = self.labels.astype(np.int32) + 1
         for d in range(LONGEST):
             out[:, d] = out[np.maximum.accumulate(np.where(self.shared <= d, rows, 0)), d]
         return out
@@ -73,7 +73,7 @@ _PARTS = "words binary, shared binary, length binary, labels binary, counts bina
 
 def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams in sorted order and the sum of each one's counts."""
-    base = int(grams.max(initial=0)) + 1
+    base = np.int64(grams.max(initial=0) + 1)
     order = np.lexsort((grams[:, 4], grams[:, 2] * base + grams[:, 3], grams[:, 0] * base + grams[:, 1]))
     grams = grams[order]
     first = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]).any(axis=1)))[: len(grams)]
@@ -86,7 +86,7 @@ def _prefix_keys(words: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce([parts[grams[:, d]] << np.uint64(48 - 16 * d) for d in range(4)])
 
 
-def text_blocks(texts: Iterator[str], size: int = 1 << 23) -> Iterator[tuple[list[bytes], int]]:
+def text_blocks(texts: Iterator[str], size: int = 1 << 22) -> Iterator[tuple[list[bytes], int]]:
     """Words of about `size` bytes of text at a time, a full stop between pieces.
 
     The number tells how many of them may begin an n-gram; the rest belong to
@@ -119,12 +119,11 @@ def count_ngrams(tokens: list[bytes], starts: int) -> tuple[np.ndarray, np.ndarr
     An n-gram begins at every word and ends after LONGEST words or with its piece.
     """
     places, words = pd.factorize(np.array([b".", *tokens], dtype=object))
-    ids = np.concatenate([places[1:], np.zeros(LONGEST, dtype=places.dtype)])  # the full stop has place 0
+    ids = np.append(places[1:], [0] * LONGEST).astype(np.int32)  # the full stop has place 0
     columns = [ids[:starts]]
     for d in range(1, LONGEST):
         columns.append(np.where(columns[-1] > 0, ids[d : d + starts], 0))
-    grams = np.stack(columns, axis=1)
-    grams = grams[grams[:, 0] > 0]
+    grams = np.stack(columns, axis=1)[columns[0] > 0]
     return words[1:], *_summed(grams, np.ones(len(grams), dtype=np.int64))
 
 
@@ -156,7 +155,7 @@ def _united(parts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     places, words = pd.factorize(np.concatenate([t.words for t in loaded]))
     grams, at = [], 0
     for t in loaded:
-        grams.append(np.append(0, places[at : at + len(t.words)] + 1)[t.grams()])
+        grams.append(np.append(0, places[at : at + len(t.words)] + 1).astype(np.int32)[t.grams()])
         at += len(t.words)
     return words, *_summed(np.concatenate(grams), np.concatenate([t.counts for t in loaded]).astype(np.int64))
 
@@ -178,7 +177,7 @@ def _prefix_weights(words: np.ndarray, grams: np.ndarray, counts: np.ndarray, le
             yield b" ".join(words[grams[first[i], : d + 1] - 1]).decode(), d + 1, int(weight[i])
 
 
-def phrase_counts(docs: DataFrame, least: int = 100, bytes_per_range: int = 1 << 24) -> DataFrame:
+def phrase_counts(docs: DataFrame, least: int = 100, bytes_per_range: int = 1 << 23) -> DataFrame:
     """How often phrases of up to LONGEST words occur in each language: (lang, phrase, words, n).
 
     Phrases lie within pieces, which end at .,;:!? and line breaks; A-Z count

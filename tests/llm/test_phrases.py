@@ -31,7 +31,7 @@ def _expected(docs, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("bytes_per_range", [1 << 24, 3000])
+@pytest.mark.parametrize("bytes_per_range", [1 << 23, 3000])
 def test_equals_plain_counting(spark, monkeypatch, bytes_per_range):
     # Made up for the test: few words, so that phrases repeat, with odd separators and one text of a single word.
     draw = np.random.default_rng(4)
