@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxtally.llm import main_text, mixing, near_copies, neighbours, packing, phrases, quality_model, quality_rules, sharding, token_counts, url_trust
+from fxtally.llm import language_model, main_text, mixing, near_copies, neighbours, packing, phrases, quality_model, quality_rules, sharding, token_counts, url_trust
 from fxtally.llm.common import read
 
 URL_RULES = (
@@ -96,3 +96,10 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words stick together best."""
     return phrases.collocations(read(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model finds each document; one in ten is held out from its training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = language_model.score_texts(read(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
