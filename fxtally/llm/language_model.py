@@ -65,27 +65,33 @@ class Model(NamedTuple):
     def predict(self, contexts: np.ndarray) -> np.ndarray:
         return sum(self.inner[k].take(contexts[k], axis=0) for k in range(CONTEXT))
 
-    def log_odds(self, contexts: np.ndarray, targets: np.ndarray, batch: int = 1024) -> np.ndarray:
+    def log_odds(self, contexts: np.ndarray, targets: np.ndarray, batch: int = 256) -> np.ndarray:
         """The natural logarithm of each target's normalised probability."""
         out = np.empty(len(targets), dtype=np.float64)
         outer, ones = np.ascontiguousarray(self.outer.T), np.ones(len(self.bias), dtype=np.float32)
+        held = np.empty((batch, len(ones)), dtype=np.float32)  # used again for every batch
         for at in range(0, len(targets), batch):
-            logits = self.predict(contexts[:, at : at + batch]) @ outer
+            target = targets[at : at + batch]
+            logits = np.matmul(self.predict(contexts[:, at : at + batch]), outer, out=held[: len(target)])
             logits += self.bias
-            chosen = logits[np.arange(len(logits)), targets[at : at + batch]]
-            with np.errstate(over="ignore"):
-                total = np.exp(logits) @ ones
-            if not np.isfinite(total).all():  # too large for plain sums
-                highest = logits.max(axis=1, keepdims=True)
-                total, chosen = np.exp(logits - highest) @ ones, chosen - highest[:, 0]
-            out[at : at + batch] = chosen - np.log(total)
+            chosen = logits[np.arange(len(target)), target]
+            highest = np.maximum(logits.max() - 60, 0)  # keeps sums finite
+            if highest > 0:
+                highest = logits.max(axis=1)
+                logits -= highest[:, None]
+            out[at : at + batch] = chosen - highest - np.log(np.exp(logits, out=logits) @ ones)
         return out
 
     def learn(self, contexts: np.ndarray, targets: np.ndarray, shares: np.ndarray, seed: int, rate: float = 0.1, batch: int = 2048, noise: int = 64) -> None:
         """Tell targets from noise outputs, which a batch shares, and improve the model in place."""
         draw, width = np.random.default_rng(seed), self.outer.shape[1]
         sums, offset = np.cumsum(shares), np.log(noise * shares).astype(np.float32)
-        likely = lambda s: 1 / (1 + np.exp(-np.clip(s, -30, 30)))
+
+        def unlikely(scores: np.ndarray) -> np.ndarray:
+            """1 / (1 + e ** scores), in place."""
+            np.exp(np.minimum(scores, 60, out=scores), out=scores)
+            scores += 1
+            return np.reciprocal(scores, out=scores)
 
         def gathered(ids: np.ndarray, gradients: np.ndarray, rows: int) -> np.ndarray:
             order = np.argsort(ids, kind="stable")
@@ -95,12 +101,16 @@ class Model(NamedTuple):
             out[ids[first]] = np.add.reduceat(gradients.take(order, axis=0), first, axis=0)
             return out.ravel()
 
-        for at in range(0, len(targets), batch):
-            context, target = contexts[:, at : at + batch], targets[at : at + batch]
+        steps = -(-len(targets) // batch)
+        for at in range(steps):
+            # examples from all over, as neighbours are alike
+            context, target = np.ascontiguousarray(contexts[:, at::steps]), np.ascontiguousarray(targets[at::steps])
             other = np.minimum(np.searchsorted(sums, draw.random(noise) * sums[-1]), len(shares) - 1)
             query, near, far = self.predict(context), self.outer.take(target, axis=0), self.outer[other]
-            right = 1 - likely(np.einsum("ij,ij->i", query, near) + self.bias[target] - offset[target])
-            wrong = -likely(query @ far.T + self.bias[other] - offset[other])
+            right = unlikely(np.einsum("ij,ij->i", query, near) + (self.bias - offset)[target])
+            wrong = query @ -far.T
+            wrong -= (self.bias - offset)[other]
+            wrong = np.negative(unlikely(wrong), out=wrong)
             towards = right[:, None] * near + wrong @ far
             gradient = np.concatenate(
                 [
@@ -191,17 +201,15 @@ def train(texts: DataFrame, vocabulary: Vocabulary, shares: np.ndarray, total: i
     if len(sample):
         examples = np.concatenate([np.frombuffer(e, dtype=np.int16).reshape(CONTEXT + 1, -1) for e in sample["examples"]], axis=1)
         for n in range(warm_rounds):
-            mixed = examples[:, np.random.default_rng(n).permutation(examples.shape[1])]
-            warm.learn(mixed[:-1], mixed[-1], shares, seed=n)
+            warm.learn(examples[:-1], examples[-1], shares, seed=n)
 
     def improve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, seen = Model(*[x.copy() for x in warm]), 0
         for batch in batches:
             for tokens in token_blocks(iter(batch["text"])):
                 outputs = vocabulary.outputs(tokens.distinct)
-                order = np.random.default_rng(seen).permutation(len(tokens.targets))
-                own.learn(tokens.contexts(outputs)[:, order], outputs[tokens.places[tokens.targets]][order], shares, seed=seen)
-                seen += len(order)
+                own.learn(tokens.contexts(outputs), outputs[tokens.places[tokens.targets]], shares, seed=seen)
+                seen += len(tokens.targets)
         if seen:
             yield pd.DataFrame({"seen": [seen], "model": [_packed(own, seen)]})
 
@@ -241,7 +249,7 @@ def _output_sizes(counts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray
     return sums, words
 
 
-def score_texts(docs: DataFrame, training: Column, own_words: int = 288, endings: int = 96, known_words: int = 1 << 17) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, own_words: int = 288, endings: int = 96, known_words: int = 1 << 20) -> DataFrame:
     """The log10 probability of every text, with that of a plain count of words beside it.
 
     The model learns from the rows that `training` holds for, all of them.
@@ -249,14 +257,15 @@ def score_texts(docs: DataFrame, training: Column, own_words: int = 288, endings
     train_tokens, base_score (smoothed word frequencies) and score, one row per
     row of `docs`.  A null text counts as empty: it is its end alone.
 
-    Tasks hold the counts of the `known_words` most frequent words; those of
-    all others come from a join.
+    Tasks hold the counts of words that make up at least one in `known_words`
+    tokens, so there are never more of them than that; those of all others come
+    from a join.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(True)).alias("training"))
     known = texts.where("training")
     counts = count_tokens(known).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(known_words).toPandas()
+    top = counts.where(F.col("n") * known_words >= total).toPandas().sort_values(["n", "word"], ascending=[False, True])
     frequent = {w.encode(): n for w, n in zip(top["word"], top["n"])}
     vocabulary = Vocabulary({w: i for i, w in enumerate(list(frequent)[:own_words])}, endings)
     sums, words = _output_sizes(counts, vocabulary)
