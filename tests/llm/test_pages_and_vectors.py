@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +21,40 @@ def test_main_text_of_odd_markup(spark):
     assert main_text.read_page("")[0] == "" and main_text.read_page("plain < text")[0] == "plain < text"
 
 
+@pytest.mark.parametrize(
+    "frame", ['<body class="home no-sidebar"><p>{}</p>', '<article class="post comments-open">{}</article>', '<main class="menu-open">{}</main>', "<div class='has-sidebar'>{}</div>"]
+)
+def test_names_that_tell_of_the_page_drop_nothing(frame):
+    # Made up for the test: clutter under several usual names.
+    clutter = """<div class="left-sidebar">a</div><ul id=comment-list><li>b</ul><div class='cookie-notice x'>c</div><section class="comments"><article>d</article></section>
+    <article class="comment">e</article><div id="site-header">f</div>"""
+    assert main_text.read_page(frame.format("The story") + clutter)[0] == "The story"
+    assert main_text.read_page(frame.format('<div class="entry-header">Headline</div>The story'))[0] == "Headline\nThe story"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a>", "<b></i>", "<i><div></div>", '<a title="', "<!", "<p><b>", "<li", "<table><td>", "</b", "<a ='", '= "<a '])
+def test_broken_pages_take_no_longer(piece):
+    html = "Start <p>" + piece * (400_000 // len(piece))
+    started = time.process_time()
+    assert main_text.read_page(html)[0].startswith("Start")
+    assert time.process_time() - started < 8
+
+
+def test_large_hosts_are_split(spark):
+    pages = spark.createDataFrame([(i, f"http://a.org/{i}", f"<div>Motto</div><p>Story {i}") for i in range(40)] * 2, "page_id long, url string, html string")
+    found = main_text.extract_main_text(pages, pages_per_part=7).collect()
+    assert sorted(r.text for r in found) == sorted([f"Story {i}" for i in range(40)] * 2)
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_each_rule_of_the_query(spark):
+    urls = {"http://x.org/a": "allow", "http://example.org/es/1": "block", "http://www.example.org/en/12": "block", "http://example.org/en/2": "allow", "http://x.com/fr/": "allow", "http://x.com/de/1": "block"}
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = {r.page_id: (r.rule, r.verdict) for r in url_trust.judge_urls(pages, queries.URL_RULES).collect()}
+    assert [found[i][1] for i in range(len(urls))] == list(urls.values()) and all(rule for rule, _ in found.values())
+    assert url_trust.judge_urls(pages.limit(0), queries.URL_RULES).count() == 0
+
+
 def test_recurring_subtrees_go(spark):
     pages = [(i, f"http://a.org/{i}", f"<div>Site motto</div><div>Story {i}</div>", "x") for i in range(8)]
     pages += [(8, None, None, None), (9, "http://b.org/1", "<div>Site motto</div><div>Story</div>", "x")]
