@@ -2,8 +2,8 @@
 
 An inverted index answers which documents share at least T shingles with a
 given one.  Its lists differ greatly in length, so only the short ones are
-merged; a document found there in enough lists is then looked up in the long
-ones by binary search.  To spread the index over a cluster, documents are
+merged; a document found there is then looked up in the long ones by binary
+search.  To spread the index over a cluster, documents are
 first put into families that share a band of shingle minima; the search runs
 inside each family, in blocks of bounded size.
 """
@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import heapq
 import math
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -60,57 +61,117 @@ def bands_needed(percent: int, rows: int, missed: float = 1e-8) -> int:
     return math.ceil(math.log(missed) / math.log(1 - (percent / 100) ** rows))
 
 
-def overlap_links(sets: list[np.ndarray], percent: int, long_lists: float = 0.0085) -> list[tuple[int, int]]:
+def _classes(tokens: np.ndarray, common: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Put sets together that overlap alike with all others: those of one size whose common tokens are the same.
+
+    Returns each class's first set, each set's class and how many common tokens each set has.
+    """
+    ends = np.cumsum(sizes)
+    mixed = (tokens + np.uint64(1)) * _MIX
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX  # else sums of neighbouring tokens meet
+    sums = [np.append(x.dtype.type(0), np.cumsum(np.where(common, x, x.dtype.type(0)))) for x in (mixed, np.ones(len(tokens), dtype=np.uint64))]
+    digest, held = (s[ends] - s[ends - sizes] for s in sums)
+    _, first, of = np.unique(np.column_stack([digest, held, sizes.astype(np.uint64)]), axis=0, return_index=True, return_inverse=True)
+    return first, of.ravel(), held.astype(np.int64)
+
+
+def overlap_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Index pairs that connect all sets whose Jaccard similarity is `percent` or more.
 
-    Of the links inside a component only a spanning forest is returned.  Each
-    set, from small to large, searches the lists of those before it for sets
-    that share at least T shingles.  T / (long_lists * log2(longest) + 1) of
-    its longest lists are set aside for binary search.
+    Only a spanning forest of the links is returned.  Sets go from small to
+    large, and each searches those before it for sets that share enough of its
+    tokens.  Such a set has one of its own rarest tokens among the other's
+    rarest, so only those short lists are merged; what they bring is looked up
+    in all lists by binary search.  Lists are kept by component, and a
+    component is left alone as soon as one of its sets is found to link, so a
+    family of near copies takes time in proportion to its size.
     """
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    sizes = np.array([len(sets[i]) for i in order], dtype=np.int64)
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
     if not sizes.sum():
         return []
-    tokens = np.concatenate([sets[i] for i in order])
-    sort = np.argsort(tokens, kind="stable")
-    holders = np.repeat(np.arange(len(order)), sizes)[sort]
-    fresh = np.append(True, np.diff(tokens[sort]) != 0)
-    begins = np.maximum.accumulate(np.where(fresh, np.arange(len(sort)), 0))
-    begin, end = np.empty_like(sort), np.empty_like(sort)
-    begin[sort], end[sort] = begins, np.arange(len(sort))
-    above = list(range(len(order)))
-
-    def top(i: int) -> int:
-        while above[i] != i:
-            above[i] = above[above[i]]
-            i = above[i]
-        return i
-
-    links, at = [], 0
-    for i, size in enumerate(sizes.tolist()):
-        b, e = begin[at : at + size], end[at : at + size]
-        at += size
-        held = np.flatnonzero(e > b)
-        least = -(-percent * size // 100)
-        if not size or len(held) < least:
-            continue
-        lists = [holders[b[k] : e[k]] for k in held[np.argsort((e - b)[held], kind="stable")]]
-        aside = min(least - 1, int(least / (long_lists * math.log2(len(lists[-1]) + 1) + 1)))
-        short, long = lists[: len(lists) - aside], lists[len(lists) - aside :]
-        merged = heapq.merge(*[x.tolist() for x in short])
-        found = [(j, n) for j, same in groupby(merged) if (n := sum(1 for _ in same)) >= least - aside and 100 * sizes[j] >= percent * size]
-        if not found:
-            continue
-        others, shared = np.array(found, dtype=np.int64).T
-        for x in long:
-            place = np.searchsorted(x, others)
-            shared = shared + (x[np.minimum(place, len(x) - 1)] == others)
-        for j in others[100 * shared >= percent * (size + sizes[others] - shared)].tolist():
-            if top(i) != top(j):
-                above[top(i)] = top(j)
-                links.append((order[i], order[j]))
-    return links
+    tokens = np.concatenate(sets)
+    _, token, often = np.unique(tokens, return_inverse=True, return_counts=True)
+    first, of, common = _classes(tokens, often[token] > 1, sizes)
+    first = first[sizes[first] > 0]
+    # among sets of one size those with the commonest tokens go first, as the others are often copies of them
+    usual = np.add.reduceat(np.append(often[token], 0), np.cumsum(sizes) - sizes)
+    order = first[np.lexsort((-usual[first], sizes[first]))]
+    rarity = np.empty(len(often), dtype=np.int64)
+    rarity[np.argsort(often, kind="stable")] = np.arange(len(often))
+    begins, count = np.cumsum(sizes) - sizes, len(order)
+    rare_first = [np.sort(rarity[token[begins[s] : begins[s] + sizes[s]]]) for s in order]
+    postings = np.sort(np.concatenate([held * count + i for i, held in enumerate(rare_first)]))
+    size_of = sizes[order]
+
+    def overlaps(held: np.ndarray, others: np.ndarray) -> np.ndarray:
+        wanted = (held[:, None] * count + others).ravel()
+        place = np.minimum(np.searchsorted(postings, wanted), len(postings) - 1)
+        return (postings[place] == wanted).reshape(len(held), -1).sum(axis=0)
+
+    lists: dict[int, dict[int, list[int]]] = {}  # by token and component
+    listed: dict[int, list[int]] = {}  # each component's tokens in `lists`
+    hub: dict[int, int] = {}  # the set that a component's latest link led to
+
+    def members(component: int, short: list[list[int]], smallest: int) -> Iterator[int]:
+        if component in hub:
+            yield hub[component]
+        for i, _ in groupby(heapq.merge(*map(reversed, short), reverse=True)):
+            if size_of[i] < smallest:
+                return
+            yield i
+
+    links = []
+    for i, held in enumerate(rare_first):
+        size = len(held)
+        smallest = -(-percent * size // 100)
+        short: dict[int, list[list[int]]] = {}
+        for place, t in enumerate(held[: size - smallest + 1].tolist()):
+            # sharing nothing rarer than t leaves too little for sets above this size
+            largest = (size - place) * (100 + percent) // percent - size
+            if largest < smallest:
+                break
+            end = int(np.searchsorted(size_of, largest, side="right")) if largest < size else count
+            for component, found in lists.get(t, {}).items():
+                if found[0] < end:
+                    short.setdefault(component, []).append(found if found[-1] < end else found[: bisect_left(found, end)])
+        waiting = {c: members(c, found, smallest) for c, found in short.items()}
+        linked, take = {}, 1
+        while waiting:
+            tried = [(c, j) for c, those in waiting.items() for j in islice(those, take)]
+            if not tried:
+                break
+            others = np.array([j for _, j in tried])
+            shared = overlaps(held, others)
+            for k in np.flatnonzero(100 * shared >= percent * (size + size_of[others] - shared)).tolist():
+                linked.setdefault(*tried[k])
+            left = {c for c, _ in tried} - linked.keys()
+            waiting = {c: those for c, those in waiting.items() if c in left}
+            take *= 4
+        links += [(int(order[i]), int(order[j])) for j in linked.values()]
+        home = max(linked, key=lambda c: len(listed[c]), default=i)
+        if linked:
+            hub[home] = linked[home]
+        for component in linked.keys() - {home}:
+            for t in listed[component]:
+                if component in lists[t]:
+                    less, more = sorted((lists[t].pop(component), lists[t].get(home, [])), key=len)
+                    for j in less:
+                        insort(more, j)
+                    lists[t][home] = more
+            listed[home] += listed.pop(component)
+        rarest = held[: size - -(-2 * percent * size // (100 + percent)) + 1].tolist()
+        for t in rarest:
+            lists.setdefault(t, {}).setdefault(home, []).append(i)
+        listed.setdefault(home, []).extend(rarest)
+
+    # a class's other sets link wherever its first one does, and with each other if what they have in common is enough
+    joined = np.zeros(len(sets), dtype=bool)
+    joined[[i for link in links for i in link]] = True
+    whole = np.zeros(of.max() + 1, dtype=np.int64)
+    whole[of[order]] = order
+    lead = whole[of]
+    twins = (sizes > 0) & (lead != np.arange(len(sets))) & (joined[lead] | (100 * common >= percent * (2 * sizes - common)))
+    return links + [(i, int(lead[i])) for i in np.flatnonzero(twins).tolist()]
 
 
 def _sketches(docs: DataFrame, words: int, count: int, rows: int) -> DataFrame:
