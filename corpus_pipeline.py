@@ -2,8 +2,8 @@
 
 Documents pass the quality rules and the quality model, lose their near
 copies, are mixed to source weights and packed.  Each stage's result is
-written before the next one reads it, so a lost executor or a stopped job
-repeats one stage at most.
+written before the next one reads it, so a lost executor repeats one stage at
+most, and a stopped job can go on where it stood.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxtally.config import work_root
 from fxtally.llm import mixing, near_copies, packing, quality_model, quality_rules
 from fxtally.llm.queries import GOOD, quality_machine, tokenizer_definition
+from fxtally.plans.runs import current_run, new_run
 
 
 def quality_rule_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,12 +52,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder and return the packed pieces."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = f"{work_root(spark)}/corpus/{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a folder and return the packed pieces.
+
+    Each stage's result is kept below `folder`, by default a new one in the
+    cluster's shared folder.  Give the folder of a run that stopped to go on
+    after its last finished stage; one whose run ended returns that result.
+    The folder is its owner's to remove.
+    """
+    folder = folder or f"{work_root(spark)}/corpus/{uuid.uuid4().hex}"
+    kept = [current_run(spark, f"{folder}/{number}") for number in range(len(STAGES))]
+    done = max((number for number, path in enumerate(kept, 1) if path), default=0)
+    docs = spark.read.parquet(kept[done - 1] if done else f"{sf_dir}/documents.parquet")
+    for number, (_, stage) in enumerate(STAGES[done:], done):
+        with new_run(spark, f"{folder}/{number}") as path:
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
