@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,18 +69,17 @@ class Model(NamedTuple):
     def log_odds(self, contexts: np.ndarray, targets: np.ndarray, batch: int = 256) -> np.ndarray:
         """The natural logarithm of each target's normalised probability."""
         out = np.empty(len(targets), dtype=np.float64)
-        outer, ones = np.ascontiguousarray(self.outer.T), np.ones(len(self.bias), dtype=np.float32)
-        held = np.empty((batch, len(ones)), dtype=np.float32)  # used again for every batch
+        outer, weights = np.ascontiguousarray(self.outer.T), np.exp(self.bias)
+        held = np.empty((batch, len(weights)), dtype=np.float32)  # used again for every batch
         for at in range(0, len(targets), batch):
             target = targets[at : at + batch]
             logits = np.matmul(self.predict(contexts[:, at : at + batch]), outer, out=held[: len(target)])
-            logits += self.bias
-            chosen = logits[np.arange(len(target)), target]
+            chosen = logits[np.arange(len(target)), target] + self.bias[target]
             highest = np.maximum(logits.max() - 60, 0)  # keeps sums finite
             if highest > 0:
                 highest = logits.max(axis=1)
                 logits -= highest[:, None]
-            out[at : at + batch] = chosen - highest - np.log(np.exp(logits, out=logits) @ ones)
+            out[at : at + batch] = chosen - highest - np.log(np.exp(logits, out=logits) @ weights)
         return out
 
     def learn(self, contexts: np.ndarray, targets: np.ndarray, shares: np.ndarray, seed: int, rate: float = 0.1, batch: int = 2048, noise: int = 64) -> None:
@@ -116,9 +116,10 @@ class Model(NamedTuple):
                 [
                     *[gathered(c, towards, self.inner.shape[1]) for c in context],
                     gathered(target, right[:, None] * query, len(shares)) + gathered(other, wrong.T @ query, len(shares)),
-                    np.bincount(target, right, len(shares)) + np.bincount(other, wrong.sum(axis=0), len(shares)),
+                    (np.bincount(target, right, len(shares)) + np.bincount(other, wrong.sum(axis=0), len(shares))).astype(np.float32),
                 ]
-            ).astype(np.float32) / len(target)
+            )
+            gradient /= len(target)
             self.past[:] += gradient**2
             gradient *= rate / np.sqrt(self.past)
             first, second = self.inner.size, self.inner.size + self.outer.size
@@ -152,7 +153,10 @@ def token_blocks(texts: Iterator[str], size: int = 1 << 22) -> Iterator[Tokens]:
     held = 0
 
     def block() -> Tokens:
-        places, distinct = pd.factorize(np.array(words, dtype=object))
+        places = pa.array(words, type=pa.large_binary()).dictionary_encode().indices.to_numpy()
+        # words are numbered as they appear, so a new one has a number above all before it
+        new = np.flatnonzero(np.diff(np.maximum.accumulate(places), prepend=-1))
+        distinct = np.array([words[i] for i in new.tolist()], dtype=object)
         targets = np.concatenate([np.arange(a, b) for _, a, b in spans])
         return Tokens(distinct, places, np.repeat([t for t, _, _ in spans], [b - a for _, a, b in spans]), targets)
 
