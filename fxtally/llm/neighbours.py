@@ -9,7 +9,7 @@ true distances decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -140,6 +140,18 @@ def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.nda
         yield pd.concat(found)
 
 
+def parts_to_search(odds: np.ndarray, rows: np.ndarray, k: int, coverage: float) -> list[np.ndarray]:
+    """The likeliest parts of each query, down to where they hold `coverage` of its neighbours.
+
+    `odds` has a line for each query and `rows` each part's number of rows.
+    A query looks into further parts until it has met k others.
+    """
+    order = np.argsort(-odds, axis=1, kind="stable").astype(np.int32)
+    likely, held = np.take_along_axis(odds, order, axis=1), rows[order]
+    wanted = (np.cumsum(likely, axis=1) - likely < coverage) | (np.cumsum(held, axis=1) - held <= k)
+    return [line[:n] for line, n in zip(order, wanted.sum(axis=1))]
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows with a vec_id whose embedding has finite components only, not all of them zero."""
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -147,7 +159,7 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, parts: int = 32, probes: int = 24, sample: int = 10_000, block: int = 1 << 14
+    vectors: DataFrame, queries: DataFrame, k: int = 10, parts: int | None = None, coverage: float = 0.97, sample: int = 10_000, block: int = 1 << 14
 ) -> DataFrame:
     """For each query the k nearest vectors found: query_id, rank, vec_id, score.
 
@@ -157,7 +169,14 @@ def nearest_neighbours(
     usable vector is filed.  Vectors of another length than most of the
     sample's take no part.  Parts and the queries that come to them are cut
     into blocks of about `block` rows, so a part may hold any number.
+
+    A query looks into as many parts as the router needs to expect `coverage`
+    of its neighbours there: one or two if vectors form clusters, most of them
+    if they form none.  `parts` grows with the table by default, one for each
+    2^18 vectors from 32 to 256, and the sample has at least 80 vectors a part.
     """
+    parts = parts or min(256, max(32, vectors.count() >> 18))
+    sample = max(sample, 80 * parts)
     vectors, queries = usable(vectors), usable(queries)
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()["embedding"]
     lengths = rows.map(len)
@@ -165,18 +184,23 @@ def nearest_neighbours(
     router = fit_router(np.stack(rows[lengths == length].to_numpy()), parts) if length else None
     shared = vectors.sparkSession.sparkContext.broadcast(tuple(router) if router else None)
 
-    def routed(table: DataFrame, most: int) -> DataFrame:
+    def routed(table: DataFrame, choose: Callable[[np.ndarray], list[np.ndarray]]) -> tuple[DataFrame, dict[int, int]]:
+        """The table's rows under each part chosen for them, and how many rows every part got."""
+
         def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 odds = Router(*shared.value).odds(np.stack(batch["embedding"].to_numpy()).astype(np.float64))
-                yield batch.assign(parts=list(np.argsort(-odds, axis=1, kind="stable")[:, :most].astype(np.int32)))
+                yield batch.assign(parts=choose(odds))
 
         fitting = table.where(F.size("embedding") == length)
         held = fitting.mapInPandas(route, "vec_id long, embedding array<double>, parts array<int>")
-        return held.select("vec_id", "embedding", F.explode("parts").alias("part")).checkpoint()
+        held = held.select("vec_id", "embedding", F.explode("parts").alias("part")).checkpoint()
+        return held, {r["part"]: r["count"] for r in held.groupBy("part").count().collect()}
 
-    filed, asked = routed(vectors, 1), routed(queries, probes)
-    blocks = [{r["part"]: -(-r["count"] // block) for r in table.groupBy("part").count().collect()} for table in (filed, asked)]
+    filed, rows_of = routed(vectors, lambda odds: list(odds.argmax(axis=1).astype(np.int32)[:, None]))
+    held = np.array([rows_of.get(p, 0) for p in range(router.outer.shape[1] if router else 0)])
+    asked, queries_of = routed(queries, lambda odds: parts_to_search(odds, held, k, coverage))
+    blocks = [{part: -(-n // block) for part, n in counts.items()} for counts in (rows_of, queries_of)]
     cuts = filed.sparkSession.createDataFrame([(p, n, blocks[1][p]) for p, n in blocks[0].items() if p in blocks[1]], "part int, rows int, columns int")
     own = lambda count: F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))

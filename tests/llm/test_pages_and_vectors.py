@@ -128,7 +128,7 @@ def test_neighbours_recall_and_order(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(data)]
     rows += [(2000, None), (2001, []), (2002, [0.0] * 12), (2003, [float("nan")] * 12), (2004, [None] * 12), (2005, [1.0] * 5), (None, [1.0] * 12)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    found = neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0"), parts=12, probes=6, block=100).collect()
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0"), parts=12, block=100).collect()
     hits = 0
     for q in range(0, 1500, 100):
         own = sorted((r for r in found if r.query_id == q), key=lambda r: r["rank"])
@@ -140,3 +140,19 @@ def test_neighbours_recall_and_order(spark):
         hits += len({r.vec_id for r in own} & set(best.tolist()))
     assert hits >= 0.9 * 150
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_queries_search_as_many_parts_as_they_need():
+    odds = np.array([[0.01, 0.98, 0.01, 0.0], [0.25, 0.25, 0.25, 0.25], [0.99, 0.0, 0.004, 0.006]])
+    found = neighbours.parts_to_search(odds, np.array([3, 50, 50, 6]), k=10, coverage=0.9)
+    assert [f.tolist() for f in found] == [[1], [0, 1, 2, 3], [0, 3, 2]]
+
+
+def test_small_clusters_still_give_k_neighbours(spark):
+    # Made up for the test: far more clusters than parts, some of them with fewer rows than neighbours wanted.
+    draw = np.random.default_rng(4)
+    cluster = np.concatenate([np.repeat(np.arange(12), 60), np.repeat(np.arange(12, 40), 4)])
+    data = 20 * draw.normal(size=(40, 8))[cluster] + draw.normal(size=(len(cluster), 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), coverage=0.5).groupBy("query_id").count().collect()
+    assert len(found) == -(-len(data) // 20) and {r["count"] for r in found} == {10}
