@@ -162,21 +162,19 @@ def pack_stretch(length: np.ndarray, capacity: Capacity = Capacity(), **options)
     return number[sequence], offset
 
 
-def pack_in_order(docs: DataFrame, definition: str, capacity: Capacity = Capacity(), stretch: int = 64, least: int = 8, **options) -> DataFrame:
+def pack_in_order(docs: DataFrame, definition: str, capacity: Capacity = Capacity(), stretch: int = 64, **options) -> DataFrame:
     """Tokenise and pack documents that are in training order, so that sequences keep it.
 
     The order is that of the rows as stored.  It is cut into stretches of
-    `stretch` sequences' tokens, or `least` equal ones if the table is small;
-    each is packed by itself, and sequences are numbered from the first
-    stretch on.  A document thus moves by one stretch at most, and the copies
+    `stretch` sequences' tokens; each is packed by itself, and sequences are
+    numbered from the first stretch on.  A document thus moves by one stretch at most, and the copies
     of a document, which the mix spreads over the training, stay apart.
     """
     file, row = stored_order(docs)
     placed = docs.select("doc_id", "text", file.alias("_file"), row.alias("_row"))
     pieces = token_pieces(placed, definition, longest=capacity.tokens, keep=("_file", "_row")).checkpoint()
     names = [c for c in pieces.columns if c not in ("_file", "_row")]
-    total = pieces.agg(F.sum("length")).first()[0] or 0
-    reach = max(1, min(stretch * capacity.tokens, -(-total // least)))
+    reach = stretch * capacity.tokens
     parts = pieces.withColumn("_part", F.struct("_file", F.shiftright("_row", 12).alias("block")))
     ranked = ordered_sum(parts, "_part", F.struct("_row", "piece"), F.col("length"), "_before")
 
