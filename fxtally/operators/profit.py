@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxtally.functions import month_key, round_to_hour
+from fxtally.functions import month_key
 from fxtally.operators.running import Running, in_order, running
+from fxtally.operators.valuation import at_hourly_rate
 
 #: Units are whole numbers of 1e-8 and costs of 1e-10 USD, so that running totals stay exact.
 _PER_UNIT, _PER_USD = 1e8, 1e10
@@ -27,8 +28,7 @@ def currency_trades(entries: DataFrame, rates_by_hour: DataFrame) -> DataFrame:
     """Per customer, currency and trade the units bought (above 0) or sold, when, and the rate then."""
     net = F.round(F.sum("balance_delta") * _PER_UNIT).cast(_WHOLE)
     trades = entries.groupBy("user_id", "currency", "foreign_id").agg(net.alias("units"), F.min("timestamp_at").alias("timestamp_at")).where("units <> 0")
-    quotes = rates_by_hour.select("currency", F.col("hour_start").alias("hour"), "rate")
-    return trades.withColumn("hour", round_to_hour(F.col("timestamp_at"))).join(quotes, ["currency", "hour"], "left").drop("hour")
+    return at_hourly_rate(trades, rates_by_hour)
 
 
 def _unit_line(trades: DataFrame) -> DataFrame:

@@ -58,7 +58,9 @@ def statuses_at_close(legs: DataFrame) -> DataFrame:
 def trades_at_close(priced: DataFrame) -> DataFrame:
     """Each month's trades as its close showed them, from the legs known by then."""
     closings = priced.select("foreign_id", F.col("year_month").alias("close")).distinct()
-    known = priced.join(closings, "foreign_id").where(month_key(F.col("created_at")) <= F.col("close"))
+    # coalesced, so that no null filter reaches the ledger and makes it shuffled twice
+    in_time = F.coalesce(month_key(F.col("created_at")) <= F.col("close"), F.lit(False))
+    known = priced.join(closings, "foreign_id").where(in_time)
     return collapse_trades(known, "close").where("year_month = close").drop("close")
 
 

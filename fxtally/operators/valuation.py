@@ -11,9 +11,9 @@ Plan shape, chosen for a ledger far larger than every other table:
 * Free-text ``description`` takes part in de-duplication only through its
   128-bit MD5 digest, so the long memo text never crosses the network.
 * Hourly rates are an aggregate of a table whose size is set by the number
-  of currencies and hours, not by trading volume; the planner broadcasts
-  it when its measured size is below the broadcast threshold and falls
-  back to a shuffle join otherwise.
+  of currencies and hours, not by trading volume.  They are broadcast as one
+  row per currency and day, so legs keep their partitions when valued and
+  the collapse to trades needs no further shuffle.
 * The collapse to trades is one ``groupBy('foreign_id')`` with partial
   aggregation: the mean of absolute leg values, and the earliest leg picked
   with ``min(struct(...))``.  The struct holds text, so Spark aggregates by
@@ -35,6 +35,7 @@ from fxtally.functions import (
     round_to_hour,
     usd_value,
 )
+from fxtally.functions.time import DAY_US, HOUR_US, epoch_micros
 
 # How the memo of a trading fee begins.
 FEE_MEMO = "Trading fee"
@@ -145,8 +146,13 @@ def trade_legs(accounts: DataFrame, ledger: DataFrame, trades: DataFrame) -> Dat
     timestamp_at, created_at, fee (whether the leg is a trading fee),
     year_month, day, hour, market_pair.  Calendar fields come from the
     unrounded UTC posting time.
+
+    Every leg has a month, and the column says so.  Otherwise joins on it would
+    filter the ledger for null months, and a report that uses the legs several
+    times would shuffle the ledger anew for each filter.
     """
     entries = distinct_trade_entries(accounts, ledger)
+    known = lambda month: F.coalesce(month, F.lit(""))
     legs = entries.join(traded_pairs(trades), "foreign_id").withColumn("user_id", F.explode("owners"))
     ts = F.col("timestamp_at")
     return legs.select(
@@ -158,13 +164,32 @@ def trade_legs(accounts: DataFrame, ledger: DataFrame, trades: DataFrame) -> Dat
         "timestamp_at",
         "created_at",
         "fee",
-        month_key(ts).alias("year_month"),
+        known(month_key(ts)).alias("year_month"),
         day_of_month(ts).alias("day"),
         hour_of_day(ts).alias("hour"),
         "market_pair",
     )
 
 
+def at_hourly_rate(rows: DataFrame, rates_by_hour: DataFrame) -> DataFrame:
+    """Add `rate`, that of the row's currency for the clock hour nearest to timestamp_at, or NULL.
+
+    The rows stay where they are: a day's rates of a currency travel to them
+    as one map from hour to rate.
+    """
+    hour, ts = F.col("hour_start"), F.col("timestamp_at")
+    day = lambda micros: F.floor(micros / DAY_US)
+    days = (
+        rates_by_hour.where(hour.isNotNull())
+        .groupBy("currency", day(epoch_micros(hour)).alias("rate_day"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour_start", "rate"))).alias("day_rates"))
+    )
+    # half past eleven at night already rounds to the next day, as midnight is an even hour
+    timed = rows.withColumn("rate_day", day(epoch_micros(ts) + HOUR_US // 2))
+    valued = timed.join(F.broadcast(days), ["currency", "rate_day"], "left")
+    return valued.withColumn("rate", F.try_element_at("day_rates", round_to_hour(ts))).drop("rate_day", "day_rates")
+
+
 def price_legs(legs: DataFrame, rates_by_hour: DataFrame) -> DataFrame:
     """Add the USD value of each leg at its currency's rate for the nearest hour.
 
@@ -172,15 +197,7 @@ def price_legs(legs: DataFrame, rates_by_hour: DataFrame) -> DataFrame:
     quote in that hour keeps a NULL value (no earlier rate is carried
     forward).  usd_volume = balance_delta * rate, NULL if either is NULL/NaN.
     """
-    quotes = rates_by_hour.select(
-        "currency", F.col("hour_start").alias("rate_hour"), "rate"
-    )
-    return (
-        legs.withColumn("rate_hour", round_to_hour(F.col("timestamp_at")))
-        .join(quotes, ["currency", "rate_hour"], "left")
-        .withColumn("usd_volume", usd_value(F.col("balance_delta"), F.col("rate")))
-        .drop("rate_hour")
-    )
+    return at_hourly_rate(legs, rates_by_hour).withColumn("usd_volume", usd_value(F.col("balance_delta"), F.col("rate")))
 
 
 def attach_status(df: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +96,11 @@ def test_later_refresh_reads_only_recent_postings(spark, sf_small, scratch):
     activity, _ = refresh._rebuild(tables, "2020-05", refresh.progress.read())
     plan = activity._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(timestamp_at," in plan
+
+
+@pytest.mark.parametrize("report", ["month_close_restatement"])
+def test_reports_filter_the_ledger_in_one_way(spark, sf_small, report):
+    # the same filter everywhere is what lets all uses of the legs share one shuffle
+    plan = getattr(jobs, report)(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    filters = {re.sub(r"#\d+L?", "", a.split("Filter ")[1]) for a, b in zip(plan, plan[1:]) if "Filter " in a and "balance_delta#" in b and "Relation [" in b}
+    assert len(filters) == 1
