@@ -98,7 +98,7 @@ def test_later_refresh_reads_only_recent_postings(spark, sf_small, scratch):
     assert "GreaterThanOrEqual(timestamp_at," in plan
 
 
-@pytest.mark.parametrize("report", ["month_close_restatement"])
+@pytest.mark.parametrize("report", ["cohort_retention", "month_close_restatement"])
 def test_reports_filter_the_ledger_in_one_way(spark, sf_small, report):
     # the same filter everywhere is what lets all uses of the legs share one shuffle
     plan = getattr(jobs, report)(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString().splitlines()
