@@ -39,12 +39,13 @@ def distinct_ledger(ledger: DataFrame) -> DataFrame:
     """Whole-row distinct ledger rows, with the memo replaced by its MD5 digest.
 
     Equality is over all eight columns; only the 16-byte digest of the
-    free text is shuffled instead of the text itself.
+    free text is shuffled instead of the text itself.  Rows are spread by id
+    before they are compared, so no task holds more than its share of them.
     """
     cols = [c for c in ledger.columns if c != "description"]
     return ledger.select(
         *cols, F.unhex(F.md5(F.col("description"))).alias("description_digest")
-    ).distinct()
+    ).repartition("id").distinct()
 
 
 def _check_rows(one_row: DataFrame, checks: list[str], prefix=()) -> DataFrame:
@@ -224,7 +225,11 @@ def enforce_limits(audit: DataFrame, limits: dict[str, int], fail: bool = False)
 
 
 def account_owner_conflicts(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Account ids with two or more owners, and how many distinct ledger rows each multiplies."""
+    """Account ids with two or more owners, and how many distinct ledger rows each multiplies.
+
+    Ledger rows are counted per account before they meet the conflicts, so a
+    busy account joins as one row.
+    """
     conflicts = (
         accounts.where(F.col("user_id").isNotNull())
         .groupBy("id")
@@ -235,9 +240,8 @@ def account_owner_conflicts(accounts: DataFrame, ledger: DataFrame) -> DataFrame
         )
         .where(F.col("owners") >= 2)
     )
-    theirs = ledger.join(conflicts.select(F.col("id").alias("account_id")), "account_id", "left_semi")
     per_account = (
-        distinct_ledger(theirs)
+        distinct_ledger(ledger)
         .groupBy(F.col("account_id").alias("id"))
         .agg(F.count(F.lit(1)).alias("ledger_rows"))
     )

@@ -104,3 +104,8 @@ def test_reports_filter_the_ledger_in_one_way(spark, sf_small, report):
     plan = getattr(jobs, report)(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     filters = {re.sub(r"#\d+L?", "", a.split("Filter ")[1]) for a, b in zip(plan, plan[1:]) if "Filter " in a and "balance_delta#" in b and "Relation [" in b}
     assert len(filters) == 1
+
+
+def test_owner_conflicts_count_ledger_rows_before_joining(spark, sf_small):
+    plan = _plan(jobs.account_owner_conflicts(spark, sf_small))
+    assert "hashpartitioning(id#" in _exchanges_above_scan(plan, "balance_delta")[-1]
