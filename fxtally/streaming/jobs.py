@@ -39,7 +39,9 @@ TRADE_HOUR_ROWS = T.StructType(
         T.StructField("foreign_id", T.LongType()),
     ]
 )
-PASSED_ROWS = T.StructType([T.StructField("day", T.LongType()), T.StructField("row_key", T.BinaryType())])
+PASSED_ROWS = T.StructType(
+    [T.StructField("month", T.StringType()), T.StructField("day", T.LongType()), T.StructField("row_key", T.BinaryType())]
+)
 
 
 def _paths(state_dir: str):
@@ -79,8 +81,12 @@ def hourly_rates_table(spark: SparkSession, state_dir: str) -> DataFrame:
 # Ledger de-duplication
 
 
+def _day() -> F.Column:
+    return F.floor(epoch_micros(F.col("created_at")) / DAY_US)
+
+
 def _row_key(rows: DataFrame) -> DataFrame:
-    """Add day (UTC, of created_at) and row_key, a digest of all eight columns.
+    """Add month and day (UTC, of created_at) and row_key, a digest of all eight columns.
 
     NaN equals NaN and -0.0 equals 0.0, as in a whole-row distinct.
     """
@@ -89,25 +95,29 @@ def _row_key(rows: DataFrame) -> DataFrame:
     parts["balance_delta"] = F.when(F.isnan(amount), "NaN").otherwise((amount + F.lit(0.0)).cast("string"))
     parts |= {c: epoch_micros(F.col(c)).cast("string") for c in ("timestamp_at", "created_at")}
     whole = F.to_json(F.struct(*[v.alias(k) for k, v in parts.items()]))
-    return rows.withColumns({"day": F.floor(epoch_micros(F.col("created_at")) / DAY_US), "row_key": F.unhex(F.md5(whole))})
+    return rows.withColumns({"month": month_key(F.col("created_at")), "day": _day(), "row_key": F.unhex(F.md5(whole))})
 
 
 def start_ledger_dedup(entries: DataFrame, state_dir: str, **kw) -> StreamingQuery:
     """Pass each distinct ledger row on once, however late a repeat or a new row comes.
 
     Equal rows share their created_at, so a batch is compared with the rows
-    that earlier batches passed on for the same days; no row ages out.
+    that earlier batches passed on for the same days; no row ages out.  A
+    month is one folder, which keeps the files few; within it, files of other
+    days are left out by their range of days.
     """
     out, ckpt = _paths(state_dir)
 
     def unseen(batch: DataFrame, batch_id: int) -> DataFrame:
         fresh = _row_key(batch).dropDuplicates(["day", "row_key"])
-        # One number per day of the batch: bounded by the length of the history.
-        days = [r["day"] for r in fresh.select("day").distinct().collect()]
-        passed = read_batches(batch.sparkSession, out, PASSED_ROWS).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+        # One row per day of the batch: bounded by the length of the history.
+        met = batch.select(month_key(F.col("created_at")).alias("month"), _day().alias("day")).distinct().collect()
+        months, days = sorted({r["month"] for r in met}), sorted(r["day"] for r in met)
+        earlier = (F.col("batch_id") < batch_id) & F.col("month").isin(months) & F.col("day").isin(days)
+        passed = read_batches(batch.sparkSession, out, PASSED_ROWS).where(earlier)
         return fresh.join(passed.select("day", "row_key"), ["day", "row_key"], "left_anti")
 
-    return start_batches(entries.select(*LEDGER_COLUMNS), out, ckpt, prepare=unseen, partition_by="day", **kw)
+    return start_batches(entries.select(*LEDGER_COLUMNS), out, ckpt, prepare=unseen, partition_by="month", **kw)
 
 
 def deduplicated_ledger(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -90,3 +90,12 @@ def test_dedup_passes_on_rows_that_come_weeks_late(spark, sf_small, scratch):
         part.coalesce(1).write.parquet(f"{src}/{number}")
         _run(stream_jobs.start_ledger_dedup(file_stream(spark, f"{src}/*", LEDGER), f"{scratch}/dedup"))
     assert _same(stream_jobs.deduplicated_ledger(spark, f"{scratch}/dedup"), ledger.distinct())
+
+
+def test_dedup_keeps_one_folder_a_month(spark, sf_small, scratch):
+    ledger = read_table(spark, sf_small, "ledger_entries")
+    ledger.coalesce(1).write.parquet(f"{scratch}/src")
+    _run(stream_jobs.start_ledger_dedup(file_stream(spark, f"{scratch}/src", LEDGER), f"{scratch}/state"))
+    written = {f.rsplit("/", 2)[1] for f in spark.read.parquet(f"{scratch}/state/output").inputFiles()}
+    assert written and all(name.startswith("month=") for name in written)
+    assert _same(stream_jobs.deduplicated_ledger(spark, f"{scratch}/state"), ledger.distinct())
