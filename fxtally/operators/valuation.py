@@ -5,9 +5,10 @@ Plan shape, chosen for a ledger far larger than every other table:
 * Owners join first, so rows of accounts without one never travel further.
   The planner broadcasts the owners where they are small; otherwise this is
   the only other shuffle of ledger size.
-* The ledger is then shuffled on ``foreign_id``.  That one exchange serves
-  the whole-row de-duplication (``foreign_id`` is one of the compared
-  columns), the join to trades and the collapse to one row per trade.
+* The ledger is then shuffled on ``foreign_id``.  That one exchange, and the
+  one sort behind it, serve the whole-row de-duplication (``foreign_id`` is
+  the first of the compared columns) and the join to trades; the exchange
+  also serves the collapse to one row per trade.
 * Free-text ``description`` takes part in de-duplication only through its
   128-bit MD5 digest, so the long memo text never crosses the network.
 * Hourly rates are an aggregate of a table whose size is set by the number
@@ -22,7 +23,7 @@ Plan shape, chosen for a ledger far larger than every other table:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxtally.functions import (
@@ -36,6 +37,7 @@ from fxtally.functions import (
     usd_value,
 )
 from fxtally.functions.time import DAY_US, HOUR_US, epoch_micros
+from fxtally.operators.repeats import without_repeats
 
 # How the memo of a trading fee begins.
 FEE_MEMO = "Trading fee"
@@ -121,7 +123,7 @@ def distinct_trade_entries(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     Keeps rows with a posting time, a trade id and an owned account.  Rows
     equal in every column collapse; rows differing in any column
     (``created_at`` or the memo included) both survive.  The result is
-    hash-partitioned on ``foreign_id`` for the trade join.
+    hash-partitioned and sorted on ``foreign_id`` for the trade join.
     """
     keyed = ledger.where(
         F.col("timestamp_at").isNotNull() & F.col("foreign_id").isNotNull()
@@ -136,7 +138,7 @@ def distinct_trade_entries(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
         F.unhex(F.md5(F.col("description"))).alias("description_digest"),
         F.coalesce(F.col("description").startswith(FEE_MEMO), F.lit(False)).alias("fee"),
     )
-    return keyed.join(account_owners(accounts), "account_id").repartition("foreign_id").distinct()
+    return without_repeats(keyed.join(account_owners(accounts), "account_id"), "foreign_id")
 
 
 def trade_legs(accounts: DataFrame, ledger: DataFrame, trades: DataFrame) -> DataFrame:
@@ -215,17 +217,19 @@ def labelled_legs(priced: DataFrame, statuses: DataFrame) -> DataFrame:
     return attach_status(priced, statuses).select(*LEG_COLUMNS)
 
 
-def collapse_trades(priced: DataFrame, *also: str) -> DataFrame:
+def collapse_trades(priced: DataFrame, *also: str, **more: Column) -> DataFrame:
     """One row per trade (and value of the columns `also`) from its priced legs, before status labelling.
 
     usd_volume is the mean of the legs' absolute non-NULL values (NULL if
     none), not their sum.  Owner, time and pair come from the earliest leg;
     ties go to the smaller user_id, then the smaller pair.  Repeated legs
-    count as often as they occur.
+    count as often as they occur.  `more` are further aggregates of the legs,
+    by the name of their column.
     """
     per_trade = priced.groupBy("foreign_id", *also).agg(
         F.avg(F.abs(finite(F.col("usd_volume")))).alias("usd_volume"),
         F.min(F.struct("timestamp_at", "user_id", "market_pair")).alias("first_leg"),
+        *[value.alias(name) for name, value in more.items()],
     )
     ts = F.col("timestamp_at")
     return per_trade.select(
@@ -235,6 +239,7 @@ def collapse_trades(priced: DataFrame, *also: str) -> DataFrame:
         F.col("first_leg.user_id").alias("user_id"),
         F.col("first_leg.market_pair").alias("market_pair"),
         "usd_volume",
+        *more,
     ).select(
         "foreign_id",
         *also,
@@ -245,9 +250,10 @@ def collapse_trades(priced: DataFrame, *also: str) -> DataFrame:
         "user_id",
         "market_pair",
         "usd_volume",
+        *more,
     )
 
 
-def trade_facts(priced: DataFrame, statuses: DataFrame) -> DataFrame:
-    """One row per trade with its volume and its earliest leg's owner, time, pair and status."""
-    return attach_status(collapse_trades(priced), statuses).select(*FACT_COLUMNS)
+def trade_facts(trades: DataFrame, statuses: DataFrame) -> DataFrame:
+    """One row per collapsed trade with its volume and its earliest leg's owner, time, pair and status."""
+    return attach_status(trades, statuses).select(*FACT_COLUMNS)

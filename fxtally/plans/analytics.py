@@ -8,7 +8,7 @@
 Every attribute is a lazy DataFrame; nothing is collected or cached, so a
 report built from it is one Catalyst plan, pruned to the columns it reads.
 A caller that runs many reports over the same data should persist or write
-``legs``, ``facts`` or ``activity`` first.
+``legs``, ``facts`` or ``activity`` first, or start from ``with_trades_at``.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxtally.operators import comparison, lifecycle, valuation, volumes
 from fxtally.sources.tables import ExchangeTables, load_exchange
@@ -69,9 +70,14 @@ class ExchangeAnalytics:
     def priced_legs(self) -> DataFrame:
         return valuation.labelled_legs(self.priced, self.statuses)
 
+    @cached_property
+    def trades(self) -> DataFrame:
+        """One row per trade, without a status."""
+        return valuation.collapse_trades(self.priced)
+
     @cached_property
     def facts(self) -> DataFrame:
-        return valuation.trade_facts(self.priced, self.statuses)
+        return valuation.trade_facts(self.trades, self.statuses)
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -96,3 +102,30 @@ class ExchangeAnalytics:
     @cached_property
     def client_months(self) -> DataFrame:
         return volumes.client_monthly_volume(self.facts)
+
+    def with_trades_at(self, path: str) -> "WrittenTrades":
+        """Write the trades as a new table at `path`, and return the analytics that start from it."""
+        return WrittenTrades(self, path)
+
+
+class WrittenTrades(ExchangeAnalytics):
+    """The analytics over trades written once, for jobs that write or use several of its tables.
+
+    A trade keeps customer, month and day of each of its legs, so statuses need
+    the ledger no more than facts do.  `legs` has these three columns only, and
+    there are no priced legs.
+    """
+
+    def __init__(self, source: ExchangeAnalytics, path: str):
+        super().__init__(source.tables, source.first_month, source.last_month)
+        trades = valuation.collapse_trades(source.priced, legs=F.collect_list(F.struct("user_id", "year_month", "day")))
+        trades.write.parquet(path)
+        self._written = trades.sparkSession.read.schema(trades.schema).parquet(path)
+
+    @cached_property
+    def legs(self) -> DataFrame:
+        return self._written.select(F.inline("legs"))
+
+    @cached_property
+    def trades(self) -> DataFrame:
+        return self._written.drop("legs")

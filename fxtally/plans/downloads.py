@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fxtally.functions import export_time_text, sum0
 from fxtally.operators import comparison, volumes
+from fxtally.operators.lifecycle import customer_activity
 from fxtally.plans.analytics import ExchangeAnalytics
 from fxtally.sources.csv import CSV_TEXT
 
@@ -89,13 +90,19 @@ def downloads(facts: DataFrame, activity: DataFrame, sel: Selection) -> dict[str
 
 
 def write_tables(a: ExchangeAnalytics, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write trade facts and activity, on which every download rests, under `out_dir`/_tables."""
-    spark, written = a.facts.sparkSession, []
-    for name, df in (("facts", a.facts), ("activity", a.activity)):
-        path = f"{out_dir.rstrip('/')}/_tables/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written.append(spark.read.parquet(path))
-    return written[0], written[1]
+    """Write trade facts and activity, on which every download rests, under `out_dir`/_tables.
+
+    Both come from one table of trades beside them, so the ledger is valued once.
+    """
+    root = f"{out_dir.rstrip('/')}/_tables"
+    a = a.with_trades_at(f"{root}/trades")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        return df.sparkSession.read.parquet(f"{root}/{name}")
+
+    facts = written(a.facts, "facts")
+    return facts, written(customer_activity(facts, a.statuses), "activity")
 
 
 def write_reports(spark: SparkSession, facts: DataFrame, activity: DataFrame, out_dir: str, sel: Selection) -> DataFrame:
