@@ -42,3 +42,10 @@ def test_statuses_and_facts_come_from_written_trades(spark, sf_small, scratch):
     assert _ledger_reads(written.facts) == _ledger_reads(written.statuses) == 0
     assert _same(written.statuses, a.statuses)
     assert _same(written.facts.drop("usd_volume"), a.facts.drop("usd_volume"))
+
+
+def test_downloads_rest_on_one_table_of_trades(spark, sf_small, scratch):
+    a = ExchangeAnalytics.open(spark, sf_small)
+    facts, activity = downloads.write_tables(a, scratch)
+    assert spark.read.parquet(f"{scratch}/_tables/trades").count() == facts.count()
+    assert _same(activity.drop("usd_volume"), a.activity.drop("usd_volume"))
