@@ -328,11 +328,14 @@ class ActivityRefresh:
         return f"{year - (month == 1):04d}-{(month - 2) % 12 + 1:02d}"
 
     def _rebuild(self, tables: ExchangeTables, from_month: str, doc: dict):
-        """Trades and monthly active customers of every month from `from_month` on."""
+        """Trades and monthly active customers of every month from `from_month` on.
+
+        If that is all months, both come from one table of trades in a folder of its own.
+        """
         if not any(m < from_month for m in doc.get("active_runs", {})):
-            a = ExchangeAnalytics(tables)
+            a = ExchangeAnalytics(tables).with_trades_at(f"{self.root}/trades/{uuid.uuid4().hex}")
             return (
-                collapse_trades(a.priced).select(*TRADES.names).where(F.col("year_month") >= from_month),
+                a.trades.select(*TRADES.names).where(F.col("year_month") >= from_month),
                 a.active.where(F.col("year_month") >= from_month),
             )
         start = F.to_timestamp(F.lit(f"{from_month}-01 00:00:00+00:00"), "yyyy-MM-dd HH:mm:ssXXX")

@@ -49,3 +49,10 @@ def test_downloads_rest_on_one_table_of_trades(spark, sf_small, scratch):
     facts, activity = downloads.write_tables(a, scratch)
     assert spark.read.parquet(f"{scratch}/_tables/trades").count() == facts.count()
     assert _same(activity.drop("usd_volume"), a.activity.drop("usd_volume"))
+
+
+def test_first_refresh_values_the_ledger_once(spark, sf_small, scratch):
+    tables = load_exchange(spark, sf_small)
+    trades, active = incremental.ActivityRefresh(spark, scratch)._rebuild(tables, "0000-00", {})
+    assert _ledger_reads(trades) == _ledger_reads(active) == 0
+    assert _same(active, ExchangeAnalytics(tables).active)
