@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxtally.functions import month_range, months_apart, ratio, shift_month, sum0
@@ -44,20 +44,22 @@ def cohort_retention(active: DataFrame) -> DataFrame:
     overall; retention is 1 at months_since 0.
     """
     months = active.select("user_id", "year_month").distinct()
-    first_seen = months.groupBy("user_id").agg(F.min("year_month").alias("cohort_month"))
-    members = months.join(first_seen, "user_id")
-    active_counts = members.groupBy("cohort_month", "year_month").agg(
-        F.count(F.lit(1)).alias("active")
-    )
-    sizes = first_seen.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    last = months.select(F.max("year_month")).scalar()
-    grid = sizes.select(
+    members = months.withColumn("cohort_month", F.min("year_month").over(Window.partitionBy("user_id")))
+    counts = members.groupBy("cohort_month", "year_month").agg(F.count(F.lit(1)).alias("active"))
+    # One row per cohort: the months' counts go along in it, so `active` is read once.
+    cohorts = counts.groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("year_month", "active"))).alias("counts"),
+        F.max("year_month").alias("latest"),
+    )
+    last = F.max("latest").over(Window.partitionBy())
+    grid = cohorts.withColumn("last", last).select(
         "cohort_month",
-        "cohort_size",
-        F.explode(month_range(F.col("cohort_month"), last)).alias("d"),
-    ).select("cohort_month", "cohort_size", F.date_format("d", "yyyy-MM").alias("year_month"))
-    filled = grid.join(active_counts, ["cohort_month", "year_month"], "left")
-    act = F.coalesce(F.col("active"), F.lit(0)).cast("long")
+        "counts",
+        F.try_element_at("counts", F.col("cohort_month")).alias("cohort_size"),
+        F.explode(month_range(F.col("cohort_month"), F.col("last"))).alias("d"),
+    )
+    filled = grid.withColumn("year_month", F.date_format("d", "yyyy-MM"))
+    act = F.coalesce(F.try_element_at("counts", F.col("year_month")), F.lit(0)).cast("long")
     return filled.select(
         "cohort_month",
         "year_month",

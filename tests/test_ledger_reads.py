@@ -56,3 +56,7 @@ def test_first_refresh_values_the_ledger_once(spark, sf_small, scratch):
     trades, active = incremental.ActivityRefresh(spark, scratch)._rebuild(tables, "0000-00", {})
     assert _ledger_reads(trades) == _ledger_reads(active) == 0
     assert _same(active, ExchangeAnalytics(tables).active)
+
+
+def test_cohorts_read_the_ledger_once(spark, sf_small):
+    assert _ledger_reads(cohorts.cohort_retention(ExchangeAnalytics.open(spark, sf_small).active)) == 1
