@@ -487,11 +487,12 @@ def activity_incremental_refresh(spark: SparkSession, base_path: str, state_dir:
 def churn_propensity(spark: SparkSession, base_path: str, model_dir: str | None = None) -> DataFrame:
     """Churn scores of the second-to-last month's active customers from a freshly trained model.
 
-    The example table is written once to the model folder, so fitting,
-    scoring and evaluation read it instead of recomputing the pipeline.
+    The trades and the example table are written once to the model folder, so
+    features, fitting, scoring and evaluation read them instead of recomputing
+    the pipeline.
     """
-    a = _a(spark, base_path)
     with new_run(spark, model_dir or job_folder(spark, "churn_propensity", base_path)) as folder:
+        a = _a(spark, base_path).with_trades_at(f"{folder}/trades")
         examples = _written(propensity.churn_examples(a.lifecycle_detail, a.legs, a.facts), f"{folder}/examples")
         return propensity.train_and_score(examples, folder)[0]
 

@@ -60,3 +60,11 @@ def test_first_refresh_values_the_ledger_once(spark, sf_small, scratch):
 
 def test_cohorts_read_the_ledger_once(spark, sf_small):
     assert _ledger_reads(cohorts.cohort_retention(ExchangeAnalytics.open(spark, sf_small).active)) == 1
+
+
+def test_churn_features_come_from_written_trades(spark, sf_small, scratch):
+    a = ExchangeAnalytics.open(spark, sf_small)
+    written = a.with_trades_at(f"{scratch}/trades")
+    features = [propensity.churn_examples(x.lifecycle_detail, x.legs, x.facts).drop("log_volume") for x in (a, written)]
+    assert _ledger_reads(features[1]) == 0
+    assert _same(*features)
