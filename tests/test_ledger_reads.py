@@ -68,3 +68,24 @@ def test_churn_features_come_from_written_trades(spark, sf_small, scratch):
     features = [propensity.churn_examples(x.lifecycle_detail, x.legs, x.facts).drop("log_volume") for x in (a, written)]
     assert _ledger_reads(features[1]) == 0
     assert _same(*features)
+
+
+def _grouped_by_memo(df) -> bool:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return any("HashAggregate(keys=[" in line and "description#" in line.split("functions=")[0] for line in plan.splitlines())
+
+
+def test_merge_holds_no_hash_table_of_whole_rows(spark, sf_small):
+    records = valid_records(parse_ledger_lines(read_table(spark, sf_small, "ledger_files")))
+    assert not _grouped_by_memo(ledger_upsert(read_table(spark, sf_small, "ledger_entries"), records))
+
+
+def test_merge_keeps_one_of_equal_rows(spark):
+    rows = [(1, "NaN"), (1, "NaN"), (2, "0.0"), (2, "-0.0"), (3, None), (3, None), (3, "1.0")]
+    values = ", ".join(f"({i}, {'null' if v is None else repr(v)})" for i, v in rows)
+    ledger = spark.sql(
+        "select id::bigint, null::bigint account_id, 7::bigint foreign_id, 'XBT' currency, amount::double balance_delta,"
+        f" null::timestamp timestamp_at, timestamp'2020-01-01' created_at, null::string description from values {values} as t(id, amount)"
+    )
+    nothing = ledger.selectExpr("'a' file_name", "1L line_no", "*").where("false")
+    assert sorted(r["id"] for r in ledger_upsert(ledger, nothing).collect()) == [1, 2, 3, 3]
