@@ -89,3 +89,7 @@ def test_merge_keeps_one_of_equal_rows(spark):
     )
     nothing = ledger.selectExpr("'a' file_name", "1L line_no", "*").where("false")
     assert sorted(r["id"] for r in ledger_upsert(ledger, nothing).collect()) == [1, 2, 3, 3]
+
+
+def test_streamed_merge_holds_no_hash_table_of_whole_rows(spark, sf_small, scratch):
+    assert not _grouped_by_memo(file_merge.merged_ledger(spark, scratch, read_table(spark, sf_small, "ledger_entries")))
