@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fxtally.functions import hour_start, month_key
+from fxtally.functions import hour_start, market_pair, month_key
 from fxtally.functions.time import DAY_US, epoch_micros
-from fxtally.operators.valuation import owned_accounts, traded_pairs
 from fxtally.sources.tables import LEDGER, LEDGER_COLUMNS
 from fxtally.streaming.sinks import read_batches, start_batches
 
@@ -129,21 +128,48 @@ def deduplicated_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
 # Legs as they arrive
 
 
-def streaming_legs(entries: DataFrame, accounts: DataFrame, trades: DataFrame) -> DataFrame:
-    """Trade legs of a ledger stream, joined to static owners and trade pairs."""
-    rows = entries.where(F.col("timestamp_at").isNotNull() & F.col("foreign_id").isNotNull())
-    return rows.join(traded_pairs(trades), "foreign_id").join(owned_accounts(accounts), "account_id")
+def _posted(entries: DataFrame) -> DataFrame:
+    """Ledger rows that can be trade legs."""
+    return entries.where(F.col("timestamp_at").isNotNull() & F.col("foreign_id").isNotNull())
+
+
+def _pairs(trades: DataFrame) -> DataFrame:
+    """Trades with a market pair; repeated ones stay, as the results are distinct anyway."""
+    pair = market_pair(F.col("base_currency"), F.col("counter_currency"))
+    return trades.select(F.col("id").alias("foreign_id"), pair.alias("market_pair")).where("market_pair is not null")
+
+
+def _owners(accounts: DataFrame) -> DataFrame:
+    """Accounts with their owners, likewise."""
+    return accounts.where("user_id is not null").select(F.col("id").alias("account_id"), "user_id")
+
+
+def customer_months(rows: DataFrame, accounts: DataFrame, trades: DataFrame) -> DataFrame:
+    """Distinct (user_id, year_month) of ledger rows (foreign_id, account_id, year_month).
+
+    Rows are reduced to the months of each account before they meet the
+    owners, so a busy account joins as one row a month.
+    """
+    traded = rows.join(_pairs(trades), "foreign_id", "left_semi").select("account_id", "year_month").distinct()
+    return traded.join(_owners(accounts), "account_id").select("user_id", "year_month").distinct()
+
+
+def trade_hours(rows: DataFrame, accounts: DataFrame, trades: DataFrame) -> DataFrame:
+    """Distinct (market_pair, hour_start, foreign_id) of ledger rows (foreign_id, account_id, hour_start).
+
+    Trades join last, so rows are already spread by trade when repeats go.
+    """
+    owned = rows.join(_owners(accounts), "account_id", "left_semi").select("foreign_id", "hour_start")
+    return owned.join(_pairs(trades), "foreign_id").select("market_pair", "hour_start", "foreign_id").distinct()
 
 
 def start_monthly_active_users(
     entries: DataFrame, accounts: DataFrame, trades: DataFrame, state_dir: str, **kw
 ) -> StreamingQuery:
     """Record the customer-months of each batch; the reader counts them once."""
-    months = streaming_legs(entries, accounts, trades).select(
-        "user_id", month_key(F.col("timestamp_at")).alias("year_month")
-    )
+    months = _posted(entries).select("foreign_id", "account_id", month_key(F.col("timestamp_at")).alias("year_month"))
     out, ckpt = _paths(state_dir)
-    return start_batches(months, out, ckpt, prepare=lambda batch, _: batch.distinct(), **kw)
+    return start_batches(months, out, ckpt, prepare=lambda batch, _: customer_months(batch, accounts, trades), **kw)
 
 
 def monthly_active_counts(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -160,11 +186,9 @@ def start_pair_hour_trades(
     entries: DataFrame, accounts: DataFrame, trades: DataFrame, state_dir: str, **kw
 ) -> StreamingQuery:
     """Record each batch's (pair, clock hour, trade); the reader counts them once."""
-    hours = streaming_legs(entries, accounts, trades).select(
-        "market_pair", hour_start(F.col("timestamp_at")).alias("hour_start"), "foreign_id"
-    )
+    hours = _posted(entries).select("foreign_id", "account_id", hour_start(F.col("timestamp_at")).alias("hour_start"))
     out, ckpt = _paths(state_dir)
-    return start_batches(hours, out, ckpt, prepare=lambda batch, _: batch.distinct(), **kw)
+    return start_batches(hours, out, ckpt, prepare=lambda batch, _: trade_hours(batch, accounts, trades), **kw)
 
 
 def pair_hour_trade_counts(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -186,5 +210,4 @@ __all__ = [
     "start_ledger_dedup",
     "start_monthly_active_users",
     "start_pair_hour_trades",
-    "streaming_legs",
 ]

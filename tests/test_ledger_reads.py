@@ -93,3 +93,10 @@ def test_merge_keeps_one_of_equal_rows(spark):
 
 def test_streamed_merge_holds_no_hash_table_of_whole_rows(spark, sf_small, scratch):
     assert not _grouped_by_memo(file_merge.merged_ledger(spark, scratch, read_table(spark, sf_small, "ledger_entries")))
+
+
+def test_trade_hours_move_ledger_rows_twice(spark, sf_small, joins_shuffle):
+    t = load_exchange(spark, sf_small)
+    rows = t.ledger.selectExpr("foreign_id", "account_id", "date_trunc('hour', timestamp_at) hour_start")
+    # both tables that the rows are joined to move as well
+    assert _shuffles(streams.trade_hours(rows, t.accounts, t.trades)) == 4
