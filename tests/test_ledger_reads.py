@@ -100,3 +100,10 @@ def test_trade_hours_move_ledger_rows_twice(spark, sf_small, joins_shuffle):
     rows = t.ledger.selectExpr("foreign_id", "account_id", "date_trunc('hour', timestamp_at) hour_start")
     # both tables that the rows are joined to move as well
     assert _shuffles(streams.trade_hours(rows, t.accounts, t.trades)) == 4
+
+
+def test_customer_months_reduce_rows_before_they_meet_owners(spark, sf_small, joins_shuffle):
+    t = load_exchange(spark, sf_small)
+    rows = t.ledger.selectExpr("foreign_id", "account_id", "date_format(timestamp_at, 'yyyy-MM') year_month")
+    plan = streams.customer_months(rows, t.accounts, t.trades)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [account_id#") < plan.index("Join LeftSemi")
