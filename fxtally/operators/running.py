@@ -40,17 +40,22 @@ def in_order(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 
 
 def running(parts: DataFrame, keys: list[str], order: list[str], **totals: Running) -> DataFrame:
-    """Add running totals within `keys`, in `order`, to the rows of `in_order`.
+    """Add running totals within `keys`, in `order`, to the rows.
 
-    `order` must tell the rows of a group apart.  Null values don't count, and
-    a total of none is null.
+    Rows of `in_order` may belong to groups of any size.  Other rows are
+    totalled with each group in one task.  `order` must tell the rows of a
+    group apart.  Null values don't count, and a total of none is null.
     """
-    rows = Window.partitionBy(*keys, "_part").orderBy(*order)
-    own = {
-        f"_{name}": getattr(F, t.how)(t.value).over(rows.rowsBetween(Window.unboundedPreceding, -1 if t.exclusive else 0)) for name, t in totals.items()
-    }
+
+    def own(group: list[str]) -> dict[str, Column]:
+        rows = Window.partitionBy(*group).orderBy(*order)
+        return {name: getattr(F, t.how)(t.value).over(rows.rowsBetween(Window.unboundedPreceding, -1 if t.exclusive else 0)) for name, t in totals.items()}
+
+    if "_part" not in parts.columns:
+        return parts.withColumns(own(keys))
     each = parts.groupBy(*keys, "_part").agg(*[getattr(F, t.how)(t.value).alias(name) for name, t in totals.items()])
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     crossing = each.select(*keys, "_part", F.count(F.lit(1)).over(earlier).alias("_n"), *[getattr(F, t.how)(name).over(earlier).alias(name) for name, t in totals.items()])
-    joined = parts.withColumns(own).join(F.broadcast(crossing.where("_n > 0").drop("_n")), [*keys, "_part"], "left")
-    return joined.withColumns({name: _JOINED[t.how](F.col(name), F.col(f"_{name}")) for name, t in totals.items()}).drop(*own)
+    within = {f"_{name}": total for name, total in own([*keys, "_part"]).items()}
+    joined = parts.withColumns(within).join(F.broadcast(crossing.where("_n > 0").drop("_n")), [*keys, "_part"], "left")
+    return joined.withColumns({name: _JOINED[t.how](F.col(name), F.col(f"_{name}")) for name, t in totals.items()}).drop(*within)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fxtally.operators import affinities, circles, execution, profit, sessions, shifts
 from fxtally.operators.running import Running, in_order, running
 from fxtally.operators.valuation import hourly_rates
+from fxtally.plans import jobs
 from fxtally.sources.tables import RATES
 
 ENTRIES = "foreign_id long, user_id long, currency string, balance_delta double, timestamp_at timestamp, fee boolean"
@@ -63,6 +64,45 @@ def test_profit_first_in_first_out(spark):
     assert profit.realised_profit(entries.limit(0), rates).count() == 0
 
 
+def _sold_first_in_first_out(trades):
+    """Units sold, uncovered units, proceeds and cost per customer of (trade, customer, units, price) in order of time."""
+    held, sums = {}, {}
+    for _, user, units, price in trades:
+        stock = held.setdefault(user, [])
+        if units > 0:
+            stock.append([units, price])
+            continue
+        total, left = sums.setdefault(user, [0, 0, 0, 0]), -units
+        total[0] += left
+        while left and stock:
+            taken = min(left, stock[0][0])
+            total[2] += taken * price
+            total[3] += taken * stock[0][1]
+            left -= taken
+            stock[0][0] -= taken
+            if not stock[0][0]:
+                stock.pop(0)
+        total[1] += left
+    return {user: tuple(total) for user, total in sums.items()}
+
+
+@pytest.mark.parametrize("task_trades", [10**6, 100, 0])
+def test_profit_is_the_same_in_one_task_and_in_several(spark, task_trades):
+    draw = np.random.default_rng(7)
+    trades = [(i, 1 if i % 3 else 2 + i % 5, int(draw.choice([-1, 1]) * draw.integers(1, 9)), 1 + i % 4) for i in range(600)]
+    start = _t("2020-01-01 00:00")
+    hour = lambda i: start + timedelta(hours=i)
+    entries = spark.createDataFrame([(i, u, "XBT", float(v), hour(i), False) for i, u, v, _ in trades], ENTRIES)
+    rates = hourly_rates(spark.createDataFrame([("XBT", hour(i), float(p)) for i, _, _, p in trades], RATES))
+    found = profit.realised_profit(entries, rates, task_trades).groupBy("user_id").agg(*[F.sum(c) for c in ("units_sold", "uncovered_units", "proceeds_usd", "cost_usd")])
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == _sold_first_in_first_out(trades)
+
+
+def test_profit_moves_currency_trades_once(spark, sf_small):
+    plan = jobs.realised_profit(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id#") == 1
+
+
 def test_sessions_end_after_half_an_hour(spark):
     start = _t("2020-01-31 23:40")
     gaps = [0, 29, 59, 89]  # the last comes exactly 30 minutes after the one before
