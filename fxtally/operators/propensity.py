@@ -23,10 +23,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxtally.functions import months_apart, shift_month
+from fxtally.plans.runs import current_run
 
 log = logging.getLogger(__name__)
 
@@ -151,5 +152,5 @@ def train_and_score(examples: DataFrame, model_dir: str) -> tuple[DataFrame, flo
 
 
 def load_model(model_dir: str) -> PipelineModel:
-    """The saved model of a previous training run."""
-    return PipelineModel.load(f"{model_dir}/model")
+    """The model in the folder of one training run, or that of the latest complete run below `model_dir`."""
+    return PipelineModel.load(f"{current_run(SparkSession.active(), model_dir) or model_dir}/model")
