@@ -117,14 +117,19 @@ def traded_pairs(trades: DataFrame) -> DataFrame:
     )
 
 
-def distinct_trade_entries(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+def distinct_trade_entries(accounts: DataFrame, ledger: DataFrame, many_accounts: bool = False) -> DataFrame:
     """Whole-row distinct ledger entries that can be trade legs, with their account's owners.
 
     Keeps rows with a posting time, a trade id and an owned account.  Rows
     equal in every column collapse; rows differing in any column
     (``created_at`` or the memo included) both survive.  The result is
     hash-partitioned and sorted on ``foreign_id`` for the trade join.
+
+    With `many_accounts`, too many to broadcast, entries find their owners in
+    a hash table of each task's accounts.  They need no sort for it, which would
+    hold all entries of a busy account in one task.
     """
+    owners = account_owners(accounts)
     keyed = ledger.where(
         F.col("timestamp_at").isNotNull() & F.col("foreign_id").isNotNull()
     ).select(
@@ -138,10 +143,11 @@ def distinct_trade_entries(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
         F.unhex(F.md5(F.col("description"))).alias("description_digest"),
         F.coalesce(F.col("description").startswith(FEE_MEMO), F.lit(False)).alias("fee"),
     )
-    return without_repeats(keyed.join(account_owners(accounts), "account_id"), "foreign_id")
+    owned = keyed.join(owners.hint("shuffle_hash") if many_accounts else owners, "account_id")
+    return without_repeats(owned, "foreign_id")
 
 
-def trade_legs(accounts: DataFrame, ledger: DataFrame, trades: DataFrame) -> DataFrame:
+def trade_legs(accounts: DataFrame, ledger: DataFrame, trades: DataFrame, many_accounts: bool = False) -> DataFrame:
     """Unpriced trade legs: owned, distinct ledger rows of trades with a pair.
 
     Columns: foreign_id, account_id, user_id, currency, balance_delta,
@@ -153,7 +159,7 @@ def trade_legs(accounts: DataFrame, ledger: DataFrame, trades: DataFrame) -> Dat
     filter the ledger for null months, and a report that uses the legs several
     times would shuffle the ledger anew for each filter.
     """
-    entries = distinct_trade_entries(accounts, ledger)
+    entries = distinct_trade_entries(accounts, ledger, many_accounts)
     known = lambda month: F.coalesce(month, F.lit(""))
     legs = entries.join(traded_pairs(trades), "foreign_id").withColumn("user_id", F.explode("owners"))
     ts = F.col("timestamp_at")

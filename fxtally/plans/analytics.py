@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from fxtally.operators import comparison, lifecycle, valuation, volumes
 from fxtally.sources.tables import ExchangeTables, load_exchange
 
+# From so many accounts on, their owners are not broadcast to a written ledger.
+MANY_ACCOUNTS = 1_000_000
+
 
 class ExchangeAnalytics:
     """Shared intermediate tables of the trading analytics."""
@@ -118,7 +121,10 @@ class WrittenTrades(ExchangeAnalytics):
 
     def __init__(self, source: ExchangeAnalytics, path: str):
         super().__init__(source.tables, source.first_month, source.last_month)
-        trades = valuation.collapse_trades(source.priced, legs=F.collect_list(F.struct("user_id", "year_month", "day")))
+        t = source.tables
+        legs = valuation.trade_legs(t.accounts, t.ledger, t.trades, t.accounts.count() > MANY_ACCOUNTS)
+        priced = valuation.price_legs(legs, source.hourly_rates)
+        trades = valuation.collapse_trades(priced, legs=F.collect_list(F.struct("user_id", "year_month", "day")))
         trades.write.parquet(path)
         self._written = trades.sparkSession.read.schema(trades.schema).parquet(path)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fxtally.functions import export_time_text, sum0
 from fxtally.operators import comparison, volumes
 from fxtally.operators.lifecycle import customer_activity
+from fxtally.operators.valuation import trade_facts
 from fxtally.plans.analytics import ExchangeAnalytics
 from fxtally.sources.csv import CSV_TEXT
 
@@ -90,19 +91,18 @@ def downloads(facts: DataFrame, activity: DataFrame, sel: Selection) -> dict[str
 
 
 def write_tables(a: ExchangeAnalytics, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write trade facts and activity, on which every download rests, under `out_dir`/_tables.
+    """Trade facts and activity, on which every download rests, from tables written under `out_dir`/_tables.
 
-    Both come from one table of trades beside them, so the ledger is valued once.
+    The ledger is valued once, into a table of trades.  Facts are these trades
+    with their status.  As a customer has one status a month, and the grouping
+    below tells Spark so, reports that use no status read the trades alone.
     """
     root = f"{out_dir.rstrip('/')}/_tables"
     a = a.with_trades_at(f"{root}/trades")
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-        return df.sparkSession.read.parquet(f"{root}/{name}")
-
-    facts = written(a.facts, "facts")
-    return facts, written(customer_activity(facts, a.statuses), "activity")
+    held = a.statuses.where(F.col("status") != "Churned").groupBy("user_id", "year_month")
+    facts = trade_facts(a.trades, held.agg(F.max("status").alias("status")))
+    customer_activity(facts, a.statuses).write.mode("overwrite").parquet(f"{root}/activity")
+    return facts, a.trades.sparkSession.read.parquet(f"{root}/activity")
 
 
 def write_reports(spark: SparkSession, facts: DataFrame, activity: DataFrame, out_dir: str, sel: Selection) -> DataFrame:
@@ -120,10 +120,10 @@ def write_downloads(
 ) -> DataFrame:
     """Write every download as CSV under `out_dir`; return (download, rows, path) per download.
 
-    Without `sel`, the default selection of the written facts is used.
+    Without `sel`, the default selection of the facts is used.
 
-    Trade facts and activity are computed and written once; every download
-    is derived from those two tables.
+    Trades and activity are computed and written once; every download is
+    derived from those two tables.
     """
     facts, activity = write_tables(a, out_dir)
     return write_reports(spark, facts, activity, out_dir, sel or default_selection(facts))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fxtally.operators import cohorts, propensity
+from fxtally.operators import cohorts, propensity, valuation, volumes
 from fxtally.operators.merge import ledger_upsert
 from fxtally.plans import downloads, incremental
 from fxtally.plans.analytics import ExchangeAnalytics
@@ -107,3 +107,22 @@ def test_customer_months_reduce_rows_before_they_meet_owners(spark, sf_small, jo
     rows = t.ledger.selectExpr("foreign_id", "account_id", "date_format(timestamp_at, 'yyyy-MM') year_month")
     plan = streams.customer_months(rows, t.accounts, t.trades)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate [account_id#") < plan.index("Join LeftSemi")
+
+
+def test_look_alikes_merge_where_trades_got_their_status(spark, sf_small, scratch, joins_shuffle):
+    written = ExchangeAnalytics.open(spark, sf_small).with_trades_at(f"{scratch}/trades")
+    assert "Exchange hashpartitioning(timestamp_at#" not in written.activity._jdf.queryExecution().executedPlan().toString()
+
+
+def test_download_volumes_need_no_statuses(spark, sf_small, scratch):
+    facts, _ = downloads.write_tables(ExchangeAnalytics.open(spark, sf_small), scratch)
+    plans = [x._jdf.queryExecution().optimizedPlan().toString() for x in (facts, volumes.hourly_volume(facts))]
+    assert ["Join" in p for p in plans] == [True, False]
+
+
+def test_busy_accounts_meet_their_owners_unsorted(spark, sf_small, joins_shuffle):
+    t = load_exchange(spark, sf_small)
+    few, many = (valuation.distinct_trade_entries(t.accounts, t.ledger, x) for x in (False, True))
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert _same(few, many)
